@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import relations
-from crashlens.plans import analyses
+from crashlens.plans import analyses, approx, quality
+from crashlens.session import fresh_dir
 from crashlens.sources.feeds import load_table
 
 
@@ -191,3 +192,90 @@ def severe_damage_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insured severe crashes with no damaged property recorded."""
     return analyses.severe_damage_crashes(_units(spark, data_dir),
                                           _damages(spark, data_dir))
+
+
+# ---------------------------------------------------------- data quality
+def unmatched_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person rows pointing at no unit of their crash."""
+    return quality.unmatched_persons(_persons(spark, data_dir),
+                                     _units(spark, data_dir))
+
+
+def damage_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split damages rows into accepted and quarantine tables (one pass);
+    returns the quarantine table as written."""
+    root = fresh_dir(spark, "damage-keys")
+    _, quarantine = quality.write_damage_split(_damages(spark, data_dir), root)
+    return spark.read.parquet(quarantine).select(
+        "crash_id", "damaged_property", "reason")
+
+
+def orphan_damages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable damages crash numbers that name no crash in units."""
+    return quality.orphan_damages(_damages(spark, data_dir),
+                                  _units(spark, data_dir))
+
+
+def feed_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and NA counts per column of each feed."""
+    return quality.feed_null_profile(_persons(spark, data_dir),
+                                     _units(spark, data_dir),
+                                     _damages(spark, data_dir))
+
+
+def feed_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows and repeats of each feed."""
+    return quality.feed_row_profile(_persons(spark, data_dir),
+                                    _units(spark, data_dir),
+                                    _damages(spark, data_dir))
+
+
+def unit_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units keys with more than one row version."""
+    return quality.unit_key_conflicts(_units(spark, data_dir))
+
+
+def person_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons keys with more than one row version."""
+    return quality.person_key_conflicts(_persons(spark, data_dir))
+
+
+def _staged_distinct(spark, data_dir, name):
+    path = quality.write_distinct(load_table(spark, data_dir, name),
+                                  fresh_dir(spark, f"distinct-{name}"))
+    return spark.read.parquet(path)
+
+
+def distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons without exact repeats, written as a staged table."""
+    return _staged_distinct(spark, data_dir, "persons")
+
+
+def distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units without exact repeats, written as a staged table."""
+    return _staged_distinct(spark, data_dir, "units")
+
+
+def distinct_damages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damages without exact repeats, written as a staged table."""
+    return _staged_distinct(spark, data_dir, "damages")
+
+
+# ---------------------------------------------------------- approximations
+def approx_female_crashes_by_state(spark: SparkSession, data_dir: str
+                                   ) -> DataFrame:
+    """Estimated distinct crashes with a female person per licence state."""
+    return approx.approx_female_crashes_by_state(_persons(spark, data_dir))
+
+
+def approx_alcohol_crashes_by_zip(spark: SparkSession, data_dir: str
+                                  ) -> DataFrame:
+    """Estimated distinct crashes naming alcohol per driver ZIP."""
+    return approx.approx_alcohol_crashes_by_zip(_persons(spark, data_dir),
+                                                _units(spark, data_dir))
+
+
+def approx_distinct_vins_by_make(spark: SparkSession, data_dir: str
+                                 ) -> DataFrame:
+    """Estimated distinct vehicle ids per make."""
+    return approx.approx_distinct_vins_by_make(_units(spark, data_dir))

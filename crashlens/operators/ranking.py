@@ -84,10 +84,13 @@ def number_rows(df: DataFrame, order: list[Column],
     each partition numbers its own rows, and the start of each partition
     comes from a running sum over one count per partition. Both uses of the
     sorted data share one exchange in the same plan, so they see the same
-    partition boundaries.
+    partition boundaries. The partition count is fixed (the session's
+    shuffle partition count) so that adaptive execution does not coalesce
+    the two reads of that exchange differently.
     """
-    part = df.repartitionByRange(*order).withColumn("_part",
-                                                    F.spark_partition_id())
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = (df.repartitionByRange(parts, *order)
+              .withColumn("_part", F.spark_partition_id()))
     sizes = part.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(

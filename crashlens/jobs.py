@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import relations
-from crashlens.plans import analyses, approx, quality
+from crashlens.plans import analyses, approx, quality, report_job
 from crashlens.session import fresh_dir
-from crashlens.sources.feeds import load_table
+from crashlens.sinks import reports
+from crashlens.sources.feeds import load_feeds, load_table
 
 
 def _persons(spark, data_dir):
@@ -279,3 +280,33 @@ def approx_distinct_vins_by_make(spark: SparkSession, data_dir: str
                                  ) -> DataFrame:
     """Estimated distinct vehicle ids per make."""
     return approx.approx_distinct_vins_by_make(_units(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reports
+def crash_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily report into a fresh folder; return the lines written."""
+    root = fresh_dir(spark, "crash-reports")
+    persons, units, damages = load_feeds(spark, data_dir)
+    report_job.run_crash_report(spark, persons, units, damages, root)
+    return reports.read_report_lines(spark, root)
+
+
+def write_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Makes ranked 5th to 15th written as a one-file CSV report; returns
+    the file's lines."""
+    folder = fresh_dir(spark, "table-report")
+    reports.write_table_report(
+        analyses.makes_by_casualties(_units(spark, data_dir)), folder,
+        "makes_by_casualties.csv", staging=fresh_dir(spark, "staging"),
+        header=report_job.MAKE_RANK_HEADER, order_by=["rank"])
+    return reports.read_file_lines(spark, folder)
+
+
+def write_scalar_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Killed male person rows written as a one-line report; returns the
+    file's lines."""
+    folder = fresh_dir(spark, "scalar-report")
+    reports.write_scalar_report(
+        analyses.male_fatalities(_persons(spark, data_dir)), folder,
+        "male_fatalities.txt", staging=fresh_dir(spark, "staging"))
+    return reports.read_file_lines(spark, folder)

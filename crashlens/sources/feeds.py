@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.sources.schemas import PERSONS_SCHEMA, UNITS_SCHEMA
 
 # CSV options shared by the readers: quoted fields may hold commas, quotes
-# (doubled) and line breaks; an empty unquoted field is NULL, while a quoted
-# empty field stays empty text; outer spaces are kept.
+# (doubled) and line breaks; outer spaces are kept. An empty unquoted field
+# is NULL while a quoted empty field ("") stays empty text: the parser
+# reports an empty unquoted field as ``nullValue``, so that is set to a
+# character that never occurs in the feeds (NUL) instead of the empty text.
 CSV_READ_OPTIONS = {
     "header": "true",
     "mode": "PERMISSIVE",
@@ -24,7 +26,7 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "enforceSchema": "true",
 }

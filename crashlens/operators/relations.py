@@ -43,32 +43,74 @@ def person_units(persons: DataFrame, units: DataFrame,
     nothing. One output row per pair, so output rows may repeat when the
     inputs differ only in columns not returned.
     """
-    p = dedup(persons).select(*person_cols)
-    u = dedup(units).select("crash_id", "unit_nbr", *unit_cols)
-    return p.join(u, ["crash_id", "unit_nbr"], "inner").select(
-        *person_cols, *unit_cols)
+    return pair_persons(persons, dedup(units), person_cols, unit_cols)
 
 
-def unit_damages(units: DataFrame, damages: DataFrame) -> DataFrame:
-    """Pair each distinct unit row with each distinct damage row of its crash.
+UNIT_DAMAGE_COLUMNS = ("crash_id", "unit_nbr", "fin_resp_type_id",
+                       "rating1", "rating2")
 
-    A damage row's crash number is read from text (outer spaces removed,
-    leading zeros allowed); unreadable numbers match nothing. Returns the
-    unit's crash_id, unit_nbr, fin_resp_type_id, the damaged property as
-    stored and the two damage ratings.
-    """
-    u = dedup(units).select(
+
+def unit_damage_facts(units: DataFrame) -> DataFrame:
+    """Columns of a unit that the damage pairing needs, ratings derived."""
+    return units.select(
         "crash_id", "unit_nbr", "fin_resp_type_id",
         damage_rating("veh_dmag_scl_1_id").alias("rating1"),
         damage_rating("veh_dmag_scl_2_id").alias("rating2"))
+
+
+def pair_damages(distinct_unit_facts: DataFrame, damages: DataFrame
+                 ) -> DataFrame:
+    """Pair already-distinct unit rows with the distinct damage rows."""
     d = (dedup(damages)
          .select(crash_key("crash_id").alias("_key"), "damaged_property")
          .filter(F.col("_key").isNotNull()))
+    u = distinct_unit_facts
     return (u.join(d, u["crash_id"] == d["_key"], "inner")
              .select("crash_id", "unit_nbr", "fin_resp_type_id",
                      "damaged_property", "rating1", "rating2"))
 
 
+def unit_damages(units: DataFrame, damages: DataFrame) -> DataFrame:
+    """Pair each distinct unit row with each distinct damage row of its crash.
+
+    A damage row's crash number is read from text (outer spaces removed,
+    leading zeros allowed); unreadable numbers match nothing. Returns the
+    unit's crash_id, unit_nbr, fin_resp_type_id, the damaged property as
+    stored and the two damage ratings.
+    """
+    return pair_damages(unit_damage_facts(dedup(units)), damages)
+
+
+def distinct_unit_facts(units: DataFrame) -> DataFrame:
+    """Distinct unit rows narrowed to what both pairings need.
+
+    Deduplication happens on the whole row first; the narrow result can be
+    staged once and feed both ``pair_persons`` and ``pair_damages``.
+    """
+    return dedup(units).select(
+        "crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS, "fin_resp_type_id",
+        damage_rating("veh_dmag_scl_1_id").alias("rating1"),
+        damage_rating("veh_dmag_scl_2_id").alias("rating2"))
+
+
+def pair_persons(persons: DataFrame, distinct_units: DataFrame,
+                 person_cols=PERSON_PAIR_COLUMNS,
+                 unit_cols=UNIT_PAIR_COLUMNS) -> DataFrame:
+    """Pair distinct person rows with already-distinct unit rows."""
+    return join_pairs(dedup(persons).select(*person_cols), distinct_units,
+                      person_cols, unit_cols)
+
+
+def join_pairs(distinct_persons: DataFrame, distinct_units: DataFrame,
+               person_cols=PERSON_PAIR_COLUMNS,
+               unit_cols=UNIT_PAIR_COLUMNS) -> DataFrame:
+    """Join already-distinct persons and units on crash and unit number."""
+    p = distinct_persons.select(*person_cols)
+    u = distinct_units.select("crash_id", "unit_nbr", *unit_cols)
+    return p.join(u, ["crash_id", "unit_nbr"], "inner").select(
+        *person_cols, *unit_cols)
+
+
 def keep_top_values(df: DataFrame, column: str, top: DataFrame,
                     max_rows: int) -> DataFrame:
     """Rows whose ``column`` value is in ``top`` (a semi join).

@@ -538,11 +538,15 @@ SPEEDING_ROWS_BY_MAKE_SQL = _ranked_sql(_SPEEDING_COUNTS_SQL, "veh_make_id",
                                         "pairs", keep_metric=True)
 
 # ------------------------------------------------------- unit-damage pairs
-def severe_damage_count(units: DataFrame, damages: DataFrame, above: int = 4
-                        ) -> DataFrame:
+def severe_damage_count(units: DataFrame, damages: DataFrame, above: int = 4,
+                        pairs: DataFrame | None = None) -> DataFrame:
     """Distinct unit-damage pairs that are severe: no damaged property and
-    rating 1 above ``above``, or insured with rating 2 above ``above``."""
-    pairs = unit_damages(units, damages)
+    rating 1 above ``above``, or insured with rating 2 above ``above``.
+
+    ``pairs`` may supply unit-damage pairs computed elsewhere.
+    """
+    if pairs is None:
+        pairs = unit_damages(units, damages)
     severe = (((F.col("damaged_property").isNull()) & (F.col("rating1") > above))
               | ((F.col("rating2") > above)
                  & F.col("fin_resp_type_id").contains(INSURANCE)))

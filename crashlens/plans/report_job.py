@@ -8,12 +8,17 @@ Order of work:
 
 1. Check that every feed has the columns the analyses read. A missing or
    unreadable feed stops the run before any report is touched.
-2. Stage the distinct person-unit pairs once as a Parquet table in the
-   shared folder. Three analyses read them, and the staged table cuts their
-   lineage, so a lost executor does not redo the deduplication and join.
-3. Stage all eight reports' lines (concurrent Spark jobs). A failure here
-   leaves every earlier report in place.
+2. Stage the distinct units, narrowed to the columns the analyses read,
+   and then the distinct person-unit pairs, as Parquet tables in the shared
+   folder. Units are deduplicated once for both pairings; three analyses
+   read the person pairs; the staged tables cut lineage, so a lost
+   executor does not redo the deduplication and joins.
+3. Stage all eight reports' lines. A failure here leaves every earlier
+   report in place.
 4. Publish the eight reports, each replacing its folder whole.
+
+Steps 2 and 3 are independent Spark jobs submitted from a thread pool, so
+a stage that runs in few tasks leaves the cluster to the others.
 5. Remove the staging folders this run created.
 
 Any failure raises; nothing is logged and swallowed.
@@ -25,7 +30,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.operators.relations import person_units
+from crashlens.operators.relations import (
+    PERSON_PAIR_COLUMNS,
+    dedup,
+    join_pairs,
+    pair_damages,
+)
+from crashlens.operators.relations import distinct_unit_facts as distinct_units
 from crashlens.plans import analyses
 from crashlens.session import fresh_dir
 from crashlens.sinks.reports import (
@@ -72,19 +83,27 @@ def report_file_name(n: int) -> str:
     return f"Analytics{n}_Results.csv"
 
 
-def _report_specs(persons, units, damages, pairs):
-    """(n, kind, DataFrame, options) for the eight reports."""
+def _single_feed_reports(persons, units):
     return [
         (1, "scalar", analyses.male_fatalities(persons), {}),
         (2, "scalar", analyses.two_wheelers(units), {}),
         (3, "scalar", analyses.top_female_state(persons), {}),
         (4, "table", analyses.makes_by_casualties(units),
          {"header": MAKE_RANK_HEADER, "order_by": ["rank"]}),
+    ]
+
+
+def _damage_reports(units, damages, damage_pairs):
+    return [(7, "scalar", analyses.severe_damage_count(
+        units, damages, pairs=damage_pairs), {})]
+
+
+def _pair_reports(persons, units, pairs):
+    return [
         (5, "table", analyses.top_ethnicity_by_body_style(persons, units, pairs),
          {"header": ETHNICITY_HEADER, "order_by": ["veh_body_styl_id"]}),
         (6, "table", analyses.top_alcohol_zips(persons, units, pairs=pairs),
          {"header": ZIP_HEADER, "columns": ["drvr_zip"], "order_by": ["rank"]}),
-        (7, "scalar", analyses.severe_damage_count(units, damages), {}),
         (8, "table", analyses.top_speeding_makes(persons, units, pairs=pairs),
          {"header": MAKE_RANK_HEADER, "order_by": ["rank"]}),
     ]
@@ -95,32 +114,49 @@ def run_crash_report(spark: SparkSession, persons: DataFrame,
                      parallelism: int = 4) -> list[str]:
     """Answer the eight analyses and replace one report file per analysis.
 
-    Returns the paths of the eight report files.
+    Independent Spark jobs run concurrently (up to ``parallelism``): the
+    single-feed reports start at once, next to the two deduplications; the
+    damage report starts when the distinct units are staged, and the
+    pair reports when the pairs are. Returns the eight report file paths.
     """
     check_feeds(persons, units, damages)
     work = fresh_dir(spark, "crash-report")
-    try:
-        pairs_path = f"{work}/person_units"
-        person_units(persons, units).write.parquet(pairs_path)
-        pairs = spark.read.parquet(pairs_path)
-        specs = _report_specs(persons, units, damages, pairs)
-
-        def stage(spec):
-            n, kind, df, options = spec
-            staging = f"{work}/{report_name(n)}"
-            if kind == "scalar":
-                stage_scalar_report(df, staging)
-            else:
-                stage_table_report(df, staging, **options)
-            return n, staging
 
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            staged = list(pool.map(stage, specs))
+    def staged_table(df, name):
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
 
-        root = out_root.rstrip("/")
-        return [publish_staged(spark, staging, f"{root}/{report_name(n)}",
-                               report_file_name(n))
-                for n, staging in staged]
+    def stage(spec):
+        n, kind, df, options = spec
+        staging = f"{work}/{report_name(n)}"
+        if kind == "scalar":
+            stage_scalar_report(df, staging)
+        else:
+            stage_table_report(df, staging, **options)
+        return n, staging
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            units_done = pool.submit(staged_table, distinct_units(units), "units")
+            persons_done = pool.submit(
+                staged_table,
+                dedup(persons).select(*PERSON_PAIR_COLUMNS), "persons")
+            jobs = [pool.submit(stage, spec)
+                    for spec in _single_feed_reports(persons, units)]
+            facts = units_done.result()
+            jobs += [pool.submit(stage, spec) for spec in
+                     _damage_reports(units, damages, pair_damages(facts, damages))]
+            pairs = staged_table(join_pairs(persons_done.result(), facts),
+                                 "person_units")
+            jobs += [pool.submit(stage, spec)
+                     for spec in _pair_reports(persons, units, pairs)]
+            staged = sorted(job.result() for job in jobs)
+            root = out_root.rstrip("/")
+            published = [pool.submit(publish_staged, spark, staging,
+                                     f"{root}/{report_name(n)}",
+                                     report_file_name(n))
+                         for n, staging in staged]
+            return [job.result() for job in published]
     finally:
         remove_own_path(spark, work)
 

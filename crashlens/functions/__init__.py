@@ -12,6 +12,7 @@ from crashlens.functions.columns import (
     crash_key_reason,
     csv_field,
     damage_rating,
+    death_hour,
     is_licensed,
     is_two_wheeler,
     two_wheeler_kind_flags,
@@ -20,6 +21,6 @@ from crashlens.functions.columns import (
 __all__ = [
     "ALCOHOL", "FACTOR_COLUMNS", "INSURANCE", "SPEED", "UNLICENSED_LABELS",
     "casualties", "contains_any", "crash_key", "crash_key_reason",
-    "csv_field", "damage_rating", "is_licensed", "is_two_wheeler",
+    "csv_field", "damage_rating", "death_hour", "is_licensed", "is_two_wheeler",
     "two_wheeler_kind_flags",
 ]

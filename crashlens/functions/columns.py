@@ -105,6 +105,25 @@ def crash_key_reason(text: str | Column) -> Column:
             .when(crash_key(c).isNull(), F.lit("not a number")))
 
 
+# Time of death as text: 24-hour "HH:MM", or 12-hour "hmmAM"/"hhmmPM".
+_CLOCK_24H = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
+_CLOCK_12H = r"^(1[0-2]|[1-9])[0-5][0-9](AM|PM)$"
+
+
+def death_hour(text: str | Column = "prsn_death_time") -> Column:
+    """Hour of day 0-23 of a recorded time of death; NULL if unreadable.
+
+    Reads ``14:05`` as 14, ``243PM`` as 14, ``1205AM`` as 0, ``1200PM``
+    as 12.
+    """
+    t = _col(text)
+    hour12 = F.regexp_extract(t, _CLOCK_12H, 1).cast("int")
+    return (F.when(t.rlike(_CLOCK_24H),
+                   F.regexp_extract(t, _CLOCK_24H, 1).cast("int"))
+            .when(t.rlike(_CLOCK_12H),
+                  hour12 % 12 + F.when(t.endswith("PM"), 12).otherwise(0)))
+
+
 def csv_field(value: str | Column) -> Column:
     """A value as one comma-separated field.
 

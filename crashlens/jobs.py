@@ -176,6 +176,28 @@ def speeding_rows_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
                                           _units(spark, data_dir))
 
 
+def top_speeding_makes_by_crashes(spark: SparkSession, data_dir: str
+                                  ) -> DataFrame:
+    """Top five makes by distinct crashes among speeding, licensed pairs."""
+    return analyses.top_speeding_makes_by_crashes(_persons(spark, data_dir),
+                                                  _units(spark, data_dir))
+
+
+def fatalities_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Killed person rows per hour of death."""
+    return analyses.fatalities_by_hour(_persons(spark, data_dir))
+
+
+def fatality_rate_by_restraint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Killed person rows per 1000 for each restraint label."""
+    return analyses.fatality_rate_by_restraint(_persons(spark, data_dir))
+
+
+def hit_and_run_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit-and-run units and crashes per vehicle-licence state."""
+    return analyses.hit_and_run_by_state(_units(spark, data_dir))
+
+
 # ------------------------------------------------------- unit-damage pairs
 def unit_damages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct unit rows paired with distinct damage rows of their crash."""

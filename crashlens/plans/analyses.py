@@ -34,6 +34,7 @@ from crashlens.functions.columns import (
     contains_any,
     crash_key,
     damage_rating,
+    death_hour,
     is_licensed,
     is_two_wheeler,
     two_wheeler_kind_flags,
@@ -588,3 +589,81 @@ WHERE u.fin_resp_type_id LIKE '%INSURANCE%'
                   WHERE {CRASH_KEY_SQL.format(c='d.crash_id')} = u.crash_id
                     AND d.damaged_property IS NOT NULL)
 """
+
+
+# ------------------------------------------------------- further readings
+def fatalities_by_hour(persons: DataFrame) -> DataFrame:
+    """Killed person rows per hour of death (NULL when no readable time)."""
+    return (persons.filter(F.col("prsn_injry_sev_id") == "KILLED")
+            .groupBy(death_hour("prsn_death_time").alias("death_hour"))
+            .agg(F.count(F.lit(1)).alias("killed_rows")))
+
+
+DEATH_HOUR_SQL = (
+    "CASE WHEN regexp_full_match({c}, '([01]?[0-9]|2[0-3]):[0-5][0-9]') "
+    "THEN CAST(split_part({c}, ':', 1) AS INTEGER) "
+    "WHEN regexp_full_match({c}, '(1[0-2]|[1-9])[0-5][0-9](AM|PM)') "
+    "THEN CAST(substr({c}, 1, length({c}) - 4) AS INTEGER) % 12 "
+    "+ CASE WHEN {c} LIKE '%PM' THEN 12 ELSE 0 END END")
+
+FATALITIES_BY_HOUR_SQL = f"""
+SELECT {DEATH_HOUR_SQL.format(c='prsn_death_time')} AS death_hour,
+       count(*) AS killed_rows
+FROM persons WHERE prsn_injry_sev_id = 'KILLED' GROUP BY 1
+"""
+
+
+def fatality_rate_by_restraint(persons: DataFrame) -> DataFrame:
+    """Per restraint label: person rows, killed rows, killed per 1000."""
+    killed = F.col("prsn_injry_sev_id") == "KILLED"
+    return (persons.groupBy("prsn_rest_id")
+            .agg(F.count(F.lit(1)).alias("person_rows"),
+                 F.count(F.when(killed, 1)).alias("killed_rows"))
+            .withColumn("killed_per_1000",
+                        F.col("killed_rows") * 1000.0 / F.col("person_rows")))
+
+
+FATALITY_RATE_BY_RESTRAINT_SQL = """
+SELECT prsn_rest_id, count(*) AS person_rows,
+       count(*) FILTER (WHERE prsn_injry_sev_id = 'KILLED') AS killed_rows,
+       count(*) FILTER (WHERE prsn_injry_sev_id = 'KILLED') * 1000.0 / count(*)
+         AS killed_per_1000
+FROM persons GROUP BY prsn_rest_id
+"""
+
+
+def hit_and_run_by_state(units: DataFrame) -> DataFrame:
+    """Per vehicle-licence state: unit rows, hit-and-run unit rows and the
+    distinct crashes with a hit-and-run unit."""
+    hnr = F.col("veh_hnr_fl") == "Y"
+    return (units.groupBy("veh_lic_state_id")
+            .agg(F.count(F.lit(1)).alias("unit_rows"),
+                 F.count(F.when(hnr, 1)).alias("hit_and_run_rows"),
+                 F.count_distinct(F.when(hnr, F.col("crash_id")))
+                 .alias("hit_and_run_crashes")))
+
+
+HIT_AND_RUN_BY_STATE_SQL = """
+SELECT veh_lic_state_id, count(*) AS unit_rows,
+       count(*) FILTER (WHERE veh_hnr_fl = 'Y') AS hit_and_run_rows,
+       count(DISTINCT crash_id) FILTER (WHERE veh_hnr_fl = 'Y') AS hit_and_run_crashes
+FROM units GROUP BY veh_lic_state_id
+"""
+
+
+def top_speeding_makes_by_crashes(persons: DataFrame, units: DataFrame,
+                                  n: int = 5, colours: int = 10,
+                                  states: int = 25,
+                                  pairs: DataFrame | None = None) -> DataFrame:
+    """As ``top_speeding_makes``, ranking makes by distinct crashes."""
+    counts = (_speeding_pairs(persons, units, colours, states, pairs)
+              .groupBy("veh_make_id")
+              .agg(F.count_distinct("crash_id").alias("crashes")))
+    return top_n(counts, "crashes", "veh_make_id", n).select("veh_make_id", "rank")
+
+
+TOP_SPEEDING_MAKES_BY_CRASHES_SQL = (
+    "SELECT veh_make_id, rank FROM ("
+    + _ranked_sql(_SPEEDING_COUNTS_SQL.replace("count(*) AS pairs",
+                                               "count(DISTINCT crash_id) AS crashes"),
+                  "veh_make_id", "crashes", 5) + ")")

@@ -40,6 +40,10 @@ CASES = [
     ("unit_damages", analyses.UNIT_DAMAGES_SQL),
     ("severe_damage_count", analyses.SEVERE_DAMAGE_COUNT_SQL),
     ("severe_damage_crashes", analyses.SEVERE_DAMAGE_CRASHES_SQL),
+    ("top_speeding_makes_by_crashes", analyses.TOP_SPEEDING_MAKES_BY_CRASHES_SQL),
+    ("fatalities_by_hour", analyses.FATALITIES_BY_HOUR_SQL),
+    ("fatality_rate_by_restraint", analyses.FATALITY_RATE_BY_RESTRAINT_SQL),
+    ("hit_and_run_by_state", analyses.HIT_AND_RUN_BY_STATE_SQL),
 ]
 
 

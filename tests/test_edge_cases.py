@@ -126,3 +126,12 @@ def test_damage_rating_labels(spark):
     got = [r["rating1"] for r in analyses.unit_damage_ratings(units)
            .orderBy("unit_nbr").collect()]
     assert got == [5, 7, 5, None, None, None, None]
+
+
+def test_death_hour_formats(spark):
+    from crashlens.functions.columns import death_hour
+    texts = ["14:05", "00:38", "9:15", "243PM", "1205AM", "1200PM", "531AM",
+             "25:00", "1360PM", "", None, "12:5"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(death_hour("t")).collect()]
+    assert got == [14, 0, 9, 14, 0, 12, 5, None, None, None, None, None]

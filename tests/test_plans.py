@@ -27,6 +27,8 @@ LAZY_JOBS = [
     "unmatched_persons", "orphan_damages", "feed_null_profile", "feed_row_profile",
     "unit_key_conflicts", "person_key_conflicts", "approx_female_crashes_by_state",
     "approx_alcohol_crashes_by_zip", "approx_distinct_vins_by_make",
+    "top_speeding_makes_by_crashes", "fatalities_by_hour",
+    "fatality_rate_by_restraint", "hit_and_run_by_state",
 ]
 
 

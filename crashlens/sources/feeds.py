@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.sources.schemas import PERSONS_SCHEMA, UNITS_SCHEMA
 
-# CSV options shared by the readers: quoted fields may hold commas, quotes
-# (doubled) and line breaks; outer spaces are kept. An empty unquoted field
+# CSV options shared by the readers: quoted fields may hold commas and
+# quotes (doubled); outer spaces are kept. An empty unquoted field
 # is NULL while a quoted empty field ("") stays empty text: the parser
 # reports an empty unquoted field as ``nullValue``, so that is set to a
 # character that never occurs in the feeds (NUL) instead of the empty text.
@@ -23,7 +23,6 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\u0000",
@@ -32,30 +31,42 @@ CSV_READ_OPTIONS = {
 }
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession, multi_line: bool):
     reader = spark.read.format("csv")
     for key, value in CSV_READ_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader
+    # Quoted line breaks need whole-file parsing, which reads each file in
+    # one task; line-by-line parsing splits large files across tasks.
+    return reader.option("multiLine", "true" if multi_line else "false")
 
 
-def read_persons_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Persons feed: 32 declared columns bound by position; header names unused."""
-    return _reader(spark).schema(PERSONS_SCHEMA).load(path)
+def read_persons_csv(spark: SparkSession, path: str,
+                     multi_line: bool = False) -> DataFrame:
+    """Persons feed: 32 declared columns bound by position; header names unused.
+
+    Set ``multi_line`` when quoted values may hold line breaks.
+    """
+    return _reader(spark, multi_line).schema(PERSONS_SCHEMA).load(path)
 
 
-def read_units_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Units feed: 37 declared columns bound by position; header names unused."""
-    return _reader(spark).schema(UNITS_SCHEMA).load(path)
+def read_units_csv(spark: SparkSession, path: str,
+                   multi_line: bool = False) -> DataFrame:
+    """Units feed: 37 declared columns bound by position; header names unused.
+
+    Set ``multi_line`` when quoted values may hold line breaks.
+    """
+    return _reader(spark, multi_line).schema(UNITS_SCHEMA).load(path)
 
 
-def read_damages_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_damages_csv(spark: SparkSession, path: str,
+                     multi_line: bool = False) -> DataFrame:
     """Damaged-property feed: every column text, names from the header.
 
     No type inference: a crash number such as `` 0012`` keeps its spaces and
     zeros. Column names are lower-cased so that the analyses find them.
+    Set ``multi_line`` when quoted values may hold line breaks.
     """
-    df = _reader(spark).option("inferSchema", "false").load(path)
+    df = _reader(spark, multi_line).option("inferSchema", "false").load(path)
     return df.toDF(*[c.lower() for c in df.columns])
 
 

@@ -64,3 +64,11 @@ def test_damages_text_columns_from_header(spark, tmp_path):
     assert all(t == "string" for _, t in df.dtypes)
     assert [tuple(r) for r in df.collect()] == [
         (" 0012", "FENCE", "1"), (None, "WALL, BRICK", None), ("", "NONE", "2")]
+
+
+def test_quoted_line_breaks_need_multi_line(spark, tmp_path):
+    path = tmp_path / "damages.csv"
+    path.write_text('crash_id,damaged_property\n12,"FENCE\nAND GATE"\n13,WALL\n',
+                    encoding="utf-8")
+    rows = [tuple(r) for r in read_damages_csv(spark, str(path), multi_line=True).collect()]
+    assert rows == [("12", "FENCE\nAND GATE"), ("13", "WALL")]

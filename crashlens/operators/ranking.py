@@ -88,9 +88,14 @@ def number_rows(df: DataFrame, order: list[Column],
     shuffle partition count) so that adaptive execution does not coalesce
     the two reads of that exchange differently.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = df.sparkSession.conf
+    parts = int(conf.get("spark.sql.shuffle.partitions"))
     part = (df.repartitionByRange(parts, *order)
               .withColumn("_part", F.spark_partition_id()))
+    if conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        # Without exchange reuse the two uses below would sort separately;
+        # pin the partition numbers by writing them to the shared folder.
+        part = part.checkpoint(eager=True)
     sizes = part.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(

@@ -7,9 +7,11 @@ replaces its own output and every input row lands in exactly one table.
 
 Persons to units: streamed person rows are deduplicated in the state store
 (a row seen in an earlier batch adds nothing) and joined to the distinct
-units, staged once as a table before the stream starts so that no batch
-repeats the units deduplication. Pairs are appended through the file sink,
-whose commit log makes the output exactly-once across restarts.
+units, staged once before the stream starts as a table bucketed on the
+join key. No batch repeats the units deduplication, and each batch
+shuffles only its own person rows to meet the buckets; the units side is
+read in place. Pairs are appended through the file sink, whose commit log
+makes the output exactly-once across restarts.
 """
 
 from __future__ import annotations
@@ -60,11 +62,22 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH)
 
 
-def stage_distinct_units(units: DataFrame, path: str) -> DataFrame:
-    """Write the distinct units rows, narrowed to the pair columns."""
+def stage_distinct_units(units: DataFrame, path: str, table_name: str,
+                         buckets: int | None = None) -> DataFrame:
+    """Write the distinct units rows, narrowed to the pair columns, as an
+    external table ``table_name`` at ``path`` bucketed on
+    (crash_id, unit_nbr). ``buckets`` defaults to the session's shuffle
+    partition count."""
+    spark = units.sparkSession
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (dedup(units).select("crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS)
-     .write.mode("errorifexists").parquet(path))
-    return units.sparkSession.read.parquet(path)
+     .write.mode("errorifexists")
+     .bucketBy(buckets, "crash_id", "unit_nbr")
+     .sortBy("crash_id", "unit_nbr")
+     .option("path", path)
+     .saveAsTable(table_name))
+    return spark.table(table_name)
 
 
 def person_units_stream(persons: DataFrame, staged_units: DataFrame,

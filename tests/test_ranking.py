@@ -75,3 +75,17 @@ def test_number_rows_matches_a_global_row_number(spark):
 def test_number_rows_on_empty_input(spark):
     empty = spark.createDataFrame([], "k string, n long")
     assert number_rows(empty, rank_order("n", "k")).count() == 0
+
+
+def test_number_rows_without_exchange_reuse(spark):
+    df = spark.range(0, 2000, numPartitions=9).select(
+        (F.col("id") % 13).alias("n"), F.col("id").cast("string").alias("k"))
+    order = rank_order("n", "k")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r["k"]: r["rank"] for r in number_rows(df, order).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    want = {r["k"]: r["rank"] for r in df.withColumn(
+        "rank", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want

@@ -8,13 +8,17 @@ joined row is the two input rows side by side.
 
 Scale notes. ``dedup`` hashes on every column, so rows sharing a crash and
 unit number still spread across tasks; a partial aggregate removes repeats
-before the shuffle. The join then shuffles only the projected columns, and
-adaptive execution splits a skewed join partition if one crash is hot.
+before the shuffle, so even a huge group of identical rows collapses map
+side. The join then shuffles only the projected columns, and adaptive
+execution splits a skewed join partition if one crash is hot.
+
+The ``pair_*``/``join_pairs`` forms take sides that are already distinct,
+so a job can stage one deduplicated table and pair it several times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.columns import FACTOR_COLUMNS, crash_key, damage_rating
@@ -34,6 +38,25 @@ def dedup(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+# ------------------------------------------------------------ person-unit
+def join_pairs(distinct_persons: DataFrame, distinct_units: DataFrame,
+               person_cols=PERSON_PAIR_COLUMNS,
+               unit_cols=UNIT_PAIR_COLUMNS) -> DataFrame:
+    """Join already-distinct persons and units on crash and unit number."""
+    p = distinct_persons.select(*person_cols)
+    u = distinct_units.select("crash_id", "unit_nbr", *unit_cols)
+    return p.join(u, ["crash_id", "unit_nbr"], "inner").select(
+        *person_cols, *unit_cols)
+
+
+def pair_persons(persons: DataFrame, distinct_units: DataFrame,
+                 person_cols=PERSON_PAIR_COLUMNS,
+                 unit_cols=UNIT_PAIR_COLUMNS) -> DataFrame:
+    """Pair distinct person rows with already-distinct unit rows."""
+    return join_pairs(dedup(persons).select(*person_cols), distinct_units,
+                      person_cols, unit_cols)
+
+
 def person_units(persons: DataFrame, units: DataFrame,
                  person_cols=PERSON_PAIR_COLUMNS,
                  unit_cols=UNIT_PAIR_COLUMNS) -> DataFrame:
@@ -46,25 +69,29 @@ def person_units(persons: DataFrame, units: DataFrame,
     return pair_persons(persons, dedup(units), person_cols, unit_cols)
 
 
-UNIT_DAMAGE_COLUMNS = ("crash_id", "unit_nbr", "fin_resp_type_id",
-                       "rating1", "rating2")
+# ------------------------------------------------------------ unit-damage
+def _ratings() -> list[Column]:
+    return [damage_rating("veh_dmag_scl_1_id").alias("rating1"),
+            damage_rating("veh_dmag_scl_2_id").alias("rating2")]
 
 
-def unit_damage_facts(units: DataFrame) -> DataFrame:
-    """Columns of a unit that the damage pairing needs, ratings derived."""
-    return units.select(
-        "crash_id", "unit_nbr", "fin_resp_type_id",
-        damage_rating("veh_dmag_scl_1_id").alias("rating1"),
-        damage_rating("veh_dmag_scl_2_id").alias("rating2"))
+def distinct_unit_facts(units: DataFrame) -> DataFrame:
+    """Distinct unit rows narrowed to what both pairings need.
+
+    Deduplication happens on the whole row first; the narrow result can be
+    staged once and feed both ``join_pairs`` and ``pair_damages``.
+    """
+    return dedup(units).select("crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS,
+                               "fin_resp_type_id", *_ratings())
 
 
-def pair_damages(distinct_unit_facts: DataFrame, damages: DataFrame
-                 ) -> DataFrame:
-    """Pair already-distinct unit rows with the distinct damage rows."""
+def pair_damages(distinct_units: DataFrame, damages: DataFrame) -> DataFrame:
+    """Pair already-distinct unit rows (with ratings) with the distinct
+    damage rows of their crash."""
     d = (dedup(damages)
          .select(crash_key("crash_id").alias("_key"), "damaged_property")
          .filter(F.col("_key").isNotNull()))
-    u = distinct_unit_facts
+    u = distinct_units
     return (u.join(d, u["crash_id"] == d["_key"], "inner")
              .select("crash_id", "unit_nbr", "fin_resp_type_id",
                      "damaged_property", "rating1", "rating2"))
@@ -78,39 +105,12 @@ def unit_damages(units: DataFrame, damages: DataFrame) -> DataFrame:
     unit's crash_id, unit_nbr, fin_resp_type_id, the damaged property as
     stored and the two damage ratings.
     """
-    return pair_damages(unit_damage_facts(dedup(units)), damages)
-
-
-def distinct_unit_facts(units: DataFrame) -> DataFrame:
-    """Distinct unit rows narrowed to what both pairings need.
-
-    Deduplication happens on the whole row first; the narrow result can be
-    staged once and feed both ``pair_persons`` and ``pair_damages``.
-    """
-    return dedup(units).select(
-        "crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS, "fin_resp_type_id",
-        damage_rating("veh_dmag_scl_1_id").alias("rating1"),
-        damage_rating("veh_dmag_scl_2_id").alias("rating2"))
-
-
-def pair_persons(persons: DataFrame, distinct_units: DataFrame,
-                 person_cols=PERSON_PAIR_COLUMNS,
-                 unit_cols=UNIT_PAIR_COLUMNS) -> DataFrame:
-    """Pair distinct person rows with already-distinct unit rows."""
-    return join_pairs(dedup(persons).select(*person_cols), distinct_units,
-                      person_cols, unit_cols)
-
-
-def join_pairs(distinct_persons: DataFrame, distinct_units: DataFrame,
-               person_cols=PERSON_PAIR_COLUMNS,
-               unit_cols=UNIT_PAIR_COLUMNS) -> DataFrame:
-    """Join already-distinct persons and units on crash and unit number."""
-    p = distinct_persons.select(*person_cols)
-    u = distinct_units.select("crash_id", "unit_nbr", *unit_cols)
-    return p.join(u, ["crash_id", "unit_nbr"], "inner").select(
-        *person_cols, *unit_cols)
+    facts = dedup(units).select("crash_id", "unit_nbr", "fin_resp_type_id",
+                                *_ratings())
+    return pair_damages(facts, damages)
 
 
+# ------------------------------------------------------------- semi joins
 def keep_top_values(df: DataFrame, column: str, top: DataFrame,
                     max_rows: int) -> DataFrame:
     """Rows whose ``column`` value is in ``top`` (a semi join).

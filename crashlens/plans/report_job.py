@@ -16,11 +16,12 @@ Order of work:
 3. Stage all eight reports' lines. A failure here leaves every earlier
    report in place.
 4. Publish the eight reports, each replacing its folder whole.
-
-Steps 2 and 3 are independent Spark jobs submitted from a thread pool, so
-a stage that runs in few tasks leaves the cluster to the others.
 5. Remove the staging folders this run created.
 
+The work of steps 2 to 4 is a set of Spark jobs submitted from a thread
+pool as soon as their inputs exist, so a stage that runs in few tasks
+leaves the cluster to the others.
+
 Any failure raises; nothing is logged and swallowed.
 """
 
@@ -33,10 +34,10 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators.relations import (
     PERSON_PAIR_COLUMNS,
     dedup,
+    distinct_unit_facts,
     join_pairs,
     pair_damages,
 )
-from crashlens.operators.relations import distinct_unit_facts as distinct_units
 from crashlens.plans import analyses
 from crashlens.session import fresh_dir
 from crashlens.sinks.reports import (
@@ -137,7 +138,8 @@ def run_crash_report(spark: SparkSession, persons: DataFrame,
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            units_done = pool.submit(staged_table, distinct_units(units), "units")
+            units_done = pool.submit(staged_table, distinct_unit_facts(units),
+                                     "units")
             persons_done = pool.submit(
                 staged_table,
                 dedup(persons).select(*PERSON_PAIR_COLUMNS), "persons")

@@ -110,3 +110,26 @@ def test_missing_feed_stops_before_any_report(spark, sample_dir, tmp_path):
     assert not os.path.exists(tmp_path / "out")
     with pytest.raises(Exception):
         load_feeds(spark, str(tmp_path / "no-such-folder"))
+
+
+def test_command_line_report_from_parquet(spark, sample_dir, tmp_path):
+    from crashlens import cli
+    out = str(tmp_path / "cli-out")
+    paths = cli.main(["report", "--format", "parquet",
+                      "--persons", f"{sample_dir}/persons.parquet",
+                      "--units", f"{sample_dir}/units.parquet",
+                      "--damages", f"{sample_dir}/damages.parquet",
+                      "--out", out], spark=spark)
+    assert len(paths) == 8
+    assert sorted(os.listdir(out)) == [f"Analytics{n}" for n in range(1, 9)]
+
+
+def test_command_line_stops_on_missing_feed(spark, sample_dir, tmp_path):
+    from crashlens import cli
+    out = str(tmp_path / "cli-out")
+    with pytest.raises(Exception):
+        cli.main(["report", "--persons", str(tmp_path / "missing.csv"),
+                  "--units", f"{sample_dir}/units.parquet",
+                  "--damages", f"{sample_dir}/damages.parquet",
+                  "--out", out], spark=spark)
+    assert not os.path.exists(out)

@@ -3,8 +3,10 @@
 The library never creates its own SparkSession inside an analysis; callers
 pass one in. ``build_session`` is a convenience for scripts and tests with
 settings suited to the crash workloads: adaptive execution (runtime
-coalescing of shuffle partitions and splitting of skewed join partitions)
-and no web UI.
+coalescing of shuffle partitions and splitting of skewed join partitions),
+a RocksDB state store for streams (the person-unit stream keeps every
+distinct person row as state, which must not live in executor memory) and
+no web UI.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -7,6 +7,13 @@ folder instead of adding to it. The streaming state (one row per group)
 lives in the checkpoint; the current value of a group is its row from the
 latest batch that touched it (``latest_values``).
 
+The change tables grow with every batch. ``compact_changes`` writes the
+current rows through a finished batch B as a snapshot under another path
+(``through=B``); readers given that path start from the newest snapshot
+and read only the changes after B, which partition pruning on the batch
+column keeps cheap. Old change folders can then be expired by the
+table's retention policy; this library deletes nothing.
+
 Distinct crashes cannot be counted inside a streaming aggregate, so the
 licence-state stream keeps one state row per (state, crash) with its row
 count; the per-state figures are summed from those rows when read.
@@ -44,14 +51,51 @@ def start_running_aggregate(stream: DataFrame, keys: list[str],
     return writer.start()
 
 
-def latest_values(spark: SparkSession, table_path: str,
-                  keys: list[str]) -> DataFrame:
-    """The current row of every group: its row from the latest batch.
-
-    A partial aggregate per key (``max_by`` over the batch id) keeps this a
-    map-side reduction even for a hot key.
-    """
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def _newest_snapshot(spark: SparkSession, snapshot_path: str | None):
+    """(batch, path) of the newest snapshot, or None."""
+    if not snapshot_path or not _path_exists(spark, snapshot_path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(snapshot_path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        success = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("through=") and fs.exists(success):
+            done.append(int(name.split("=", 1)[1]))
+    if not done:
+        return None
+    newest = max(done)
+    return newest, f"{snapshot_path.rstrip('/')}/through={newest}"
+
+
+def _changes(spark: SparkSession, table_path: str,
+             snapshot_path: str | None, upto: int | None = None) -> DataFrame:
+    """Change rows from the newest snapshot on (the snapshot's rows tagged
+    with its batch), optionally only through batch ``upto``."""
     changes = spark.read.parquet(table_path)
+    batch_type = changes.schema[BATCH].dataType
+    snapshot = _newest_snapshot(spark, snapshot_path)
+    if snapshot is not None:
+        through, path = snapshot
+        base = (spark.read.parquet(path)
+                .withColumn(BATCH, F.lit(through).cast(batch_type))
+                .select(*changes.columns))
+        changes = changes.filter(F.col(BATCH) > through).unionByName(base)
+    if upto is not None:
+        changes = changes.filter(F.col(BATCH) <= upto)
+    return changes
+
+
+def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in changes.columns if c not in keys and c != BATCH]
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
     grouped = changes.groupBy(*keys) if keys else changes.groupBy()
@@ -59,6 +103,41 @@ def latest_values(spark: SparkSession, table_path: str,
                                                for v in values])
 
 
+def latest_values(spark: SparkSession, table_path: str, keys: list[str],
+                  snapshot_path: str | None = None) -> DataFrame:
+    """The current row of every group: its row from the latest batch.
+
+    With ``snapshot_path``, starts from the newest complete snapshot and
+    reads only the changes after it. A partial aggregate per key
+    (``max_by`` over the batch id) keeps this a map-side reduction even for
+    a hot key.
+    """
+    return _latest(_changes(spark, table_path, snapshot_path), keys)
+
+
+def compact_changes(spark: SparkSession, table_path: str, keys: list[str],
+                    snapshot_path: str) -> int | None:
+    """Write the current rows through the newest finished batch as a
+    snapshot ``<snapshot_path>/through=<batch>``; returns that batch.
+
+    The newest change folder may still be written by a running stream, so
+    the snapshot stops one batch short of it. Returns None when there is
+    nothing new to compact.
+    """
+    batches = sorted(r[0] for r in spark.read.parquet(table_path)
+                     .select(BATCH).distinct().collect())
+    if len(batches) < 2:
+        return None
+    through = batches[-2]
+    previous = _newest_snapshot(spark, snapshot_path)
+    if previous is not None and previous[0] >= through:
+        return None
+    (_latest(_changes(spark, table_path, snapshot_path, upto=through), keys)
+     .write.mode("errorifexists")
+     .parquet(f"{snapshot_path.rstrip('/')}/through={through}"))
+    return through
+
+
 def male_fatalities_stream(persons: DataFrame, table_path: str,
                            checkpoint: str, **kw) -> StreamingQuery:
     """Running count of killed male person rows: one value, ``n``."""
@@ -94,23 +173,25 @@ def female_state_counts_stream(persons: DataFrame, table_path: str,
                                    table_path, checkpoint, **kw)
 
 
-def read_scalar_count(spark: SparkSession, table_path: str) -> DataFrame:
+def read_scalar_count(spark: SparkSession, table_path: str,
+                      snapshot_path: str | None = None) -> DataFrame:
     """Current value of a running count; 0 before any row matched."""
-    current = latest_values(spark, table_path, [])
+    current = latest_values(spark, table_path, [], snapshot_path)
     return current.select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
                           .alias("n"))
 
 
-def read_casualties_by_make(spark: SparkSession, table_path: str
-                            ) -> DataFrame:
-    return latest_values(spark, table_path, ["veh_make_id"])
+def read_casualties_by_make(spark: SparkSession, table_path: str,
+                            snapshot_path: str | None = None) -> DataFrame:
+    """Current injuries-plus-deaths total per make."""
+    return latest_values(spark, table_path, ["veh_make_id"], snapshot_path)
 
 
-def read_female_state_counts(spark: SparkSession, table_path: str
-                             ) -> DataFrame:
+def read_female_state_counts(spark: SparkSession, table_path: str,
+                             snapshot_path: str | None = None) -> DataFrame:
     """Female rows and distinct crashes per licence state, so far."""
     per_crash = latest_values(spark, table_path,
-                              ["drvr_lic_state_id", "crash_id"])
+                              ["drvr_lic_state_id", "crash_id"], snapshot_path)
     return (per_crash.groupBy("drvr_lic_state_id")
             .agg(F.sum("female_rows").cast("bigint").alias("female_rows"),
                  F.count(F.lit(1)).alias("crashes")))

@@ -53,6 +53,7 @@ def test_quarantine_and_accepted_partition_the_feed(spark, odd_dir, tmp_path):
 
 def test_crash_key_parsing(spark):
     from crashlens.functions.columns import crash_key, crash_key_reason
+    # Made-up crash numbers, including junk text and out-of-range values.
     rows = [(" 0012 ",), ("12",), ("N/A",), ("",), ("  ",), (None,),
             ("9223372036854775807",), ("9223372036854775808",), ("1.5",),
             ("#REF",), ("-7",)]

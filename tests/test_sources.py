@@ -21,6 +21,7 @@ def _person_line(**overrides):
 
 
 def test_persons_bad_fields_become_null_and_rows_survive(spark, tmp_path):
+    # Made-up feed lines with deliberately malformed fields.
     # Header names differ from the schema on purpose: columns bind by position.
     header = ",".join(f"col{i}" for i in range(len(PERSONS_SCHEMA.fields)))
     lines = [header,
@@ -56,6 +57,7 @@ def test_units_schema_width(spark, tmp_path):
 
 
 def test_damages_text_columns_from_header(spark, tmp_path):
+    # Made-up damages lines: padded, empty and missing crash numbers.
     path = tmp_path / "damages.csv"
     path.write_text('CRASH_ID,DAMAGED_PROPERTY,EXTRA\n" 0012",FENCE,1\n'
                     ',"WALL, BRICK",\n"",NONE,2\n', encoding="utf-8")

@@ -42,6 +42,31 @@ def build_session(master: str | None = None, app_name: str = "crashlens",
     return builder.getOrCreate()
 
 
+def sizing_conf(input_bytes: int, total_cores: int,
+                target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of feed files.
+
+    Scan splits of ``target_partition_bytes`` keep each task's input well
+    within executor memory for columnar Parquet. The initial shuffle
+    partition count gives every shuffle (whole-row deduplication moves
+    about the whole input) partitions near that size, and at least two per
+    core. Adaptive execution then merges small partitions
+    (advisory size below) and splits skewed join partitions.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    shuffle_partitions = max(2 * total_cores, by_size)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum":
+            str(shuffle_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes":
+            str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes":
+            str(target_partition_bytes),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and staged tables.
 

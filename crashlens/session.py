@@ -43,18 +43,23 @@ def build_session(master: str | None = None, app_name: str = "crashlens",
 
 
 def sizing_conf(input_bytes: int, total_cores: int,
-                target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+                target_partition_bytes: int = 256 * 1024 * 1024,
+                max_shuffle_partitions: int = 50_000) -> dict[str, str]:
     """Partition settings for a run over ``input_bytes`` of feed files.
 
     Scan splits of ``target_partition_bytes`` keep each task's input well
     within executor memory for columnar Parquet. The initial shuffle
     partition count gives every shuffle (whole-row deduplication moves
     about the whole input) partitions near that size, and at least two per
-    core. Adaptive execution then merges small partitions
-    (advisory size below) and splits skewed join partitions.
+    core. It is capped at ``max_shuffle_partitions``, because shuffle
+    bookkeeping grows with map tasks times reduce partitions; beyond the
+    cap partitions grow and sort-based operators spill. Adaptive execution
+    then merges small partitions (advisory size below) and splits skewed
+    join partitions.
     """
     by_size = -(-input_bytes // target_partition_bytes)
-    shuffle_partitions = max(2 * total_cores, by_size)
+    shuffle_partitions = min(max(2 * total_cores, by_size),
+                             max(max_shuffle_partitions, 2 * total_cores))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),

@@ -8,9 +8,11 @@ from crashlens.session import fresh_dir, shared_dir, sizing_conf
 def test_sizing_scales_with_input():
     small = sizing_conf(10 * 1024 ** 2, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
+    medium = sizing_conf(1024 ** 4, total_cores=800)
+    # 1 TiB in 256 MiB partitions.
+    assert medium["spark.sql.shuffle.partitions"] == "4096"
     large = sizing_conf(100 * 1024 ** 4, total_cores=8000)
-    # 100 TiB in 256 MiB partitions.
-    assert large["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
+    assert large["spark.sql.shuffle.partitions"] == "50000"
     assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
 
 

@@ -76,20 +76,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and staged tables.
 
     Taken from the session: the SparkContext's checkpoint folder, else the
-    ``spark.checkpoint.dir`` setting. Raises if neither is set, because
-    staging on a machine-local folder would break on a cluster.
+    ``spark.checkpoint.dir`` setting. When neither is set, a folder under
+    the session's warehouse location (the catalog's shared storage) becomes
+    the checkpoint folder, never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "no shared folder: set spark.checkpoint.dir or call "
-        "SparkContext.setCheckpointDir before running jobs that stage data")
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_crashlens_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -40,9 +40,9 @@ from crashlens.operators.relations import (
 )
 from crashlens.plans import analyses
 from crashlens.session import fresh_dir
+from crashlens.files import remove_own_path
 from crashlens.sinks.reports import (
     publish_staged,
-    remove_own_path,
     stage_scalar_report,
     stage_table_report,
 )

@@ -25,29 +25,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.files import file_system, hadoop_path, is_checksummed, remove_own_path
 from crashlens.functions.columns import csv_field
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _is_checksummed(fs) -> bool:
-    jvm_class = fs.getClass()
-    while jvm_class is not None:
-        if jvm_class.getName() == "org.apache.hadoop.fs.ChecksumFileSystem":
-            return True
-        jvm_class = jvm_class.getSuperclass()
-    return False
-
-
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+__all__ = ["publish_staged", "read_file_lines", "read_report_lines",
+           "report_table_lines", "stage_scalar_report", "stage_table_report",
+           "write_scalar_report", "write_table_report"]
 
 
 def report_table_lines(df: DataFrame, header: str, columns: list[str],
@@ -81,19 +64,18 @@ def _publish(spark: SparkSession, staging: str, folder: str,
              file_name: str) -> str:
     (spark.read.text(staging).coalesce(1)
      .write.mode("overwrite").text(folder))
-    fs, hfolder = _fs(spark, folder)
-    jvm = spark.sparkContext._jvm
+    fs, hfolder = file_system(spark, folder)
     parts = [s.getPath() for s in fs.listStatus(hfolder)
              if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
-    target = jvm.org.apache.hadoop.fs.Path(hfolder, file_name)
+    target = hadoop_path(spark, folder, file_name)
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not rename {parts[0]} to {target}")
     # What remains besides the report came from the copy job just run:
     # its success marker and checksum files. Checksumming file systems
     # hide their checksum files from listings, so list the raw one.
-    raw = fs.getRawFileSystem() if _is_checksummed(fs) else fs
+    raw = fs.getRawFileSystem() if is_checksummed(fs) else fs
     for status in raw.listStatus(hfolder):
         if status.getPath().getName() != file_name:
             raw.delete(status.getPath(), True)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashlens.files import child_names, exists
 from crashlens.functions.columns import casualties, is_two_wheeler
 
 BATCH = "batch_id"
@@ -51,30 +52,18 @@ def start_running_aggregate(stream: DataFrame, keys: list[str],
     return writer.start()
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _newest_snapshot(spark: SparkSession, snapshot_path: str | None):
-    """(batch, path) of the newest snapshot, or None."""
-    if not snapshot_path or not _path_exists(spark, snapshot_path):
+    """(batch, path) of the newest complete snapshot, or None."""
+    if not snapshot_path:
         return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(snapshot_path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        success = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("through=") and fs.exists(success):
-            done.append(int(name.split("=", 1)[1]))
+    root = snapshot_path.rstrip("/")
+    done = [int(name.split("=", 1)[1]) for name in child_names(spark, root)
+            if name.startswith("through=")
+            and exists(spark, f"{root}/{name}/_SUCCESS")]
     if not done:
         return None
     newest = max(done)
-    return newest, f"{snapshot_path.rstrip('/')}/through={newest}"
+    return newest, f"{root}/through={newest}"
 
 
 def _changes(spark: SparkSession, table_path: str,

@@ -113,8 +113,10 @@ def compact_changes(spark: SparkSession, table_path: str, keys: list[str],
     the snapshot stops one batch short of it. Returns None when there is
     nothing new to compact.
     """
-    batches = sorted(r[0] for r in spark.read.parquet(table_path)
-                     .select(BATCH).distinct().collect())
+    prefix = f"{BATCH}="
+    batches = sorted(int(name[len(prefix):])
+                     for name in child_names(spark, table_path.rstrip("/"))
+                     if name.startswith(prefix))
     if len(batches) < 2:
         return None
     through = batches[-2]

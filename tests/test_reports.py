@@ -133,3 +133,27 @@ def test_command_line_stops_on_missing_feed(spark, sample_dir, tmp_path):
                   "--damages", f"{sample_dir}/damages.parquet",
                   "--out", out], spark=spark)
     assert not os.path.exists(out)
+
+
+def test_command_line_csv_feeds_match_parquet_run(spark, odd_dir, tmp_path):
+    from crashlens import cli
+    feeds = {}
+    for name in ("persons", "units", "damages"):
+        folder = str(tmp_path / f"{name}-csv")
+        (spark.read.parquet(f"{odd_dir}/{name}.parquet").coalesce(2).write
+         .option("header", "true").option("quote", '"').option("escape", '"')
+         .option("nullValue", "").option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false").csv(folder))
+        feeds[name] = folder
+    csv_out, parquet_out = str(tmp_path / "from-csv"), str(tmp_path / "from-parquet")
+    cli.main(["report", "--persons", feeds["persons"], "--units", feeds["units"],
+              "--damages", feeds["damages"], "--out", csv_out], spark=spark)
+    cli.main(["report", "--format", "parquet",
+              "--persons", f"{odd_dir}/persons.parquet",
+              "--units", f"{odd_dir}/units.parquet",
+              "--damages", f"{odd_dir}/damages.parquet", "--out", parquet_out],
+             spark=spark)
+    for n in range(1, 9):
+        name = f"Analytics{n}/Analytics{n}_Results.csv"
+        assert _text(f"{csv_out}/{name}") == _text(f"{parquet_out}/{name}"), name

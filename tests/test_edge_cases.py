@@ -135,3 +135,23 @@ def test_death_hour_formats(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(death_hour("t")).collect()]
     assert got == [14, 0, 9, 14, 0, 12, 5, None, None, None, None, None]
+
+
+def test_hot_crash_and_large_copy_groups(spark):
+    # One crash holds most rows, and one person row is copied many times.
+    persons_rows = [{"crash_id": C1, "unit_nbr": 1, "prsn_nbr": 1,
+                     "prsn_ethnicity_id": "GROUP A"}] * 400
+    persons_rows += [{"crash_id": C1, "unit_nbr": 1, "prsn_nbr": i,
+                      "prsn_ethnicity_id": "GROUP B"} for i in range(2, 152)]
+    persons_rows += [{"crash_id": C2, "unit_nbr": 1, "prsn_nbr": 1,
+                      "prsn_ethnicity_id": "GROUP C"}]
+    units_rows = [{"crash_id": C1, "unit_nbr": 1, "vin": f"V{i}",
+                   "veh_body_styl_id": "VAN"} for i in range(3)] * 50
+    units_rows += [{"crash_id": C2, "unit_nbr": 1, "veh_body_styl_id": "BUS"}]
+    persons, units = persons_df(spark, persons_rows), units_df(spark, units_rows)
+    pairs = person_units(persons.repartition(5), units.repartition(5))
+    # 151 distinct persons x 3 distinct units in the hot crash, 1 x 1 elsewhere.
+    assert pairs.count() == 151 * 3 + 1
+    top = {r["veh_body_styl_id"]: r["prsn_ethnicity_id"] for r in
+           analyses.top_ethnicity_by_body_style(persons, units).collect()}
+    assert top == {"VAN": "GROUP B", "BUS": "GROUP C"}

@@ -62,8 +62,10 @@ def _stage_lines(lines: DataFrame, n_keys: int, staging: str) -> None:
 
 def _publish(spark: SparkSession, staging: str, folder: str,
              file_name: str) -> str:
-    (spark.read.text(staging).coalesce(1)
-     .write.mode("overwrite").text(folder))
+    # Split only at line feeds, so a quoted carriage return inside a value
+    # is copied unchanged.
+    (spark.read.text(staging, lineSep="\n").coalesce(1)
+     .write.mode("overwrite").option("lineSep", "\n").text(folder))
     fs, hfolder = file_system(spark, folder)
     parts = [s.getPath() for s in fs.listStatus(hfolder)
              if s.getPath().getName().startswith("part-")]
@@ -117,8 +119,8 @@ def write_table_report(df: DataFrame, folder: str, file_name: str,
     file path.
     """
     spark = df.sparkSession
-    stage_table_report(df, staging, header, columns, order_by)
     try:
+        stage_table_report(df, staging, header, columns, order_by)
         return _publish(spark, staging, folder, file_name)
     finally:
         remove_own_path(spark, staging)
@@ -128,8 +130,8 @@ def write_scalar_report(df: DataFrame, folder: str, file_name: str,
                         staging: str) -> str:
     """Write a one-value result as a single headerless line."""
     spark = df.sparkSession
-    stage_scalar_report(df, staging)
     try:
+        stage_scalar_report(df, staging)
         return _publish(spark, staging, folder, file_name)
     finally:
         remove_own_path(spark, staging)

@@ -54,16 +54,18 @@ def test_report_folders_hold_only_the_report(spark, sample_dir, tmp_path):
 
 def test_csv_quoting_follows_rfc_4180(spark, tmp_path):
     rows = [("plain", 1), ("has, comma", 2), ('has "quote"', 3), (None, 4),
-            ("line\nbreak", 5), ("  outer  ", 6)]
+            ("line\nbreak", 5), ("  outer  ", 6), ("cr\rhere", 7), ("crlf\r\nhere", 8)]
     df = spark.createDataFrame(rows, "label string, rank int")
     folder = str(tmp_path / "rep")
     reports.write_table_report(df, folder, "r.csv", staging=str(tmp_path / "st"),
                                header="LABEL,Rank", order_by=["rank"])
-    text = _text(f"{folder}/r.csv")
-    parsed = list(csv.reader(io.StringIO(text)))
+    with open(f"{folder}/r.csv", encoding="utf-8", newline="") as fh:
+        text = fh.read()
+    parsed = list(csv.reader(io.StringIO(text, newline="")))
     assert parsed[0] == ["LABEL", "Rank"]
     assert parsed[1:] == [["plain", "1"], ["has, comma", "2"], ['has "quote"', "3"],
-                          ["", "4"], ["line\nbreak", "5"], ["  outer  ", "6"]]
+                          ["", "4"], ["line\nbreak", "5"], ["  outer  ", "6"],
+                          ["cr\rhere", "7"], ["crlf\r\nhere", "8"]]
     assert text.splitlines()[3] == '"has ""quote""",3'
 
 

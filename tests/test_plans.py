@@ -66,3 +66,18 @@ def test_whole_table_rank_is_range_partitioned(spark, sample_dir):
     plan = _plan(jobs.casualties_by_make(spark, sample_dir))
     assert "rangepartitioning" in plan
     assert "Window" in plan
+
+
+def test_dedup_combines_map_side(spark, sample_dir):
+    plan = _plan(jobs.person_units(spark, sample_dir))
+    # A partial and a final aggregate for each side's whole-row dedup.
+    assert plan.count("HashAggregate") >= 4
+
+
+def test_severe_damage_condition_filters_units_before_dedup(spark, sample_dir):
+    plan = _plan(jobs.severe_damage_count(spark, sample_dir))
+    # The ratings are derived after the dedup in the query, so a Filter on
+    # the raw scale labels means the condition was pushed below it.
+    filters = [line for line in plan.splitlines()
+               if line.startswith("Condition") and "veh_dmag_scl" in line]
+    assert filters

@@ -9,7 +9,8 @@
 CSV feeds are read with their declared schemas (persons, units) or as text
 named by the header (damages). The run exits with status 0 only when all
 eight reports were replaced; any failure propagates as an error status.
-Staging goes to the session's ``spark.checkpoint.dir``, which must be set.
+Staging goes to ``--shared-dir`` if given, else to the session's shared
+folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--format", choices=("csv", "parquet"), default="csv")
     report.add_argument("--multi-line", action="store_true",
                         help="CSV values may hold quoted line breaks")
+    report.add_argument("--shared-dir",
+                        help="cluster-wide folder for staging (checkpoint folder); "
+                             "default: the session's spark.checkpoint.dir")
     return parser
 
 
@@ -56,6 +60,8 @@ def main(argv: list[str] | None = None,
     """Run a command; returns the paths written."""
     args = _parser().parse_args(argv)
     session = spark or SparkSession.builder.appName("crashlens-report").getOrCreate()
+    if args.shared_dir:
+        session.sparkContext.setCheckpointDir(args.shared_dir)
     persons, units, damages = read_feeds(session, args)
     paths = run_crash_report(session, persons, units, damages, args.out)
     for path in paths:

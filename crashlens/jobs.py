@@ -319,7 +319,7 @@ def write_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "table-report")
     reports.write_table_report(
         analyses.makes_by_casualties(_units(spark, data_dir)), folder,
-        "makes_by_casualties.csv", staging=fresh_dir(spark, "staging"),
+        "makes_by_casualties.csv",
         header=report_job.MAKE_RANK_HEADER, order_by=["rank"])
     return reports.read_file_lines(spark, folder)
 
@@ -330,5 +330,5 @@ def write_scalar_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "scalar-report")
     reports.write_scalar_report(
         analyses.male_fatalities(_persons(spark, data_dir)), folder,
-        "male_fatalities.txt", staging=fresh_dir(spark, "staging"))
+        "male_fatalities.txt")
     return reports.read_file_lines(spark, folder)

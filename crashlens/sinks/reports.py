@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from crashlens.files import file_system, hadoop_path, is_checksummed, remove_own_path
 from crashlens.functions.columns import csv_field
+from crashlens.session import fresh_dir
 
 __all__ = ["publish_staged", "read_file_lines", "read_report_lines",
            "report_table_lines", "stage_scalar_report", "stage_table_report",
@@ -110,15 +111,16 @@ def stage_scalar_report(df: DataFrame, staging: str) -> None:
 
 
 def write_table_report(df: DataFrame, folder: str, file_name: str,
-                       staging: str, header: str | None = None,
+                       header: str | None = None,
                        columns: list[str] | None = None,
                        order_by: list[str] | None = None) -> str:
     """Write ``df`` as one CSV file ``folder/file_name`` with a header line.
 
-    ``staging`` is a new folder for the intermediate lines. Returns the
-    file path.
+    The lines are staged in a new folder under the session's shared folder
+    first. Returns the file path.
     """
     spark = df.sparkSession
+    staging = fresh_dir(spark, "report-staging")
     try:
         stage_table_report(df, staging, header, columns, order_by)
         return _publish(spark, staging, folder, file_name)
@@ -126,10 +128,10 @@ def write_table_report(df: DataFrame, folder: str, file_name: str,
         remove_own_path(spark, staging)
 
 
-def write_scalar_report(df: DataFrame, folder: str, file_name: str,
-                        staging: str) -> str:
+def write_scalar_report(df: DataFrame, folder: str, file_name: str) -> str:
     """Write a one-value result as a single headerless line."""
     spark = df.sparkSession
+    staging = fresh_dir(spark, "report-staging")
     try:
         stage_scalar_report(df, staging)
         return _publish(spark, staging, folder, file_name)

@@ -57,7 +57,7 @@ def test_csv_quoting_follows_rfc_4180(spark, tmp_path):
             ("line\nbreak", 5), ("  outer  ", 6), ("cr\rhere", 7), ("crlf\r\nhere", 8)]
     df = spark.createDataFrame(rows, "label string, rank int")
     folder = str(tmp_path / "rep")
-    reports.write_table_report(df, folder, "r.csv", staging=str(tmp_path / "st"),
+    reports.write_table_report(df, folder, "r.csv",
                                header="LABEL,Rank", order_by=["rank"])
     with open(f"{folder}/r.csv", encoding="utf-8", newline="") as fh:
         text = fh.read()
@@ -72,16 +72,14 @@ def test_csv_quoting_follows_rfc_4180(spark, tmp_path):
 def test_empty_and_null_results(spark, tmp_path):
     empty = spark.createDataFrame([], "veh_make_id string, rank int")
     folder = str(tmp_path / "empty")
-    reports.write_table_report(empty, folder, "e.csv", staging=str(tmp_path / "s1"),
+    reports.write_table_report(empty, folder, "e.csv",
                                header="VEH_MAKE_ID,Rank", order_by=["rank"])
     assert _text(f"{folder}/e.csv") == "VEH_MAKE_ID,Rank\n"
     none = spark.createDataFrame([], "state string")
-    reports.write_scalar_report(none, str(tmp_path / "none"), "n.txt",
-                                staging=str(tmp_path / "s2"))
+    reports.write_scalar_report(none, str(tmp_path / "none"), "n.txt")
     assert _text(str(tmp_path / "none" / "n.txt")) == ""
     null = spark.createDataFrame([(None,)], "state string")
-    reports.write_scalar_report(null, str(tmp_path / "null"), "n.txt",
-                                staging=str(tmp_path / "s3"))
+    reports.write_scalar_report(null, str(tmp_path / "null"), "n.txt")
     assert _text(str(tmp_path / "null" / "n.txt")) == "\n"
     assert [tuple(r) for r in reports.read_file_lines(
         spark, str(tmp_path / "null")).collect()] == [(1, "")]
@@ -90,16 +88,13 @@ def test_empty_and_null_results(spark, tmp_path):
 def test_rewrite_replaces_folder_and_failure_keeps_old(spark, tmp_path):
     folder = str(tmp_path / "rep")
     first = spark.createDataFrame([("A", 1), ("B", 2)], "k string, rank int")
-    reports.write_table_report(first, folder, "first.csv",
-                               staging=str(tmp_path / "s1"), order_by=["rank"])
+    reports.write_table_report(first, folder, "first.csv", order_by=["rank"])
     second = spark.createDataFrame([("C", 1)], "k string, rank int")
-    reports.write_table_report(second, folder, "second.csv",
-                               staging=str(tmp_path / "s2"), order_by=["rank"])
+    reports.write_table_report(second, folder, "second.csv", order_by=["rank"])
     assert _files(folder) == ["second.csv"]
     broken = second.withColumn("k", F.raise_error(F.lit("analysis failed")))
     with pytest.raises(Exception):
-        reports.write_table_report(broken, folder, "third.csv",
-                                   staging=str(tmp_path / "s3"), order_by=["rank"])
+        reports.write_table_report(broken, folder, "third.csv", order_by=["rank"])
     assert _files(folder) == ["second.csv"]
     assert _text(f"{folder}/second.csv") == "k,rank\nC,1\n"
 

@@ -67,6 +67,9 @@ def sizing_conf(input_bytes: int, total_cores: int,
             str(shuffle_partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes":
             str(target_partition_bytes // 2),
+        # Merge toward the advisory size rather than keeping as many small
+        # partitions as there are cores.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes":
             str(target_partition_bytes),
     }

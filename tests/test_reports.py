@@ -154,3 +154,14 @@ def test_command_line_csv_feeds_match_parquet_run(spark, odd_dir, tmp_path):
     for n in range(1, 9):
         name = f"Analytics{n}/Analytics{n}_Results.csv"
         assert _text(f"{csv_out}/{name}") == _text(f"{parquet_out}/{name}"), name
+
+
+def test_command_line_runs_one_query(spark, sample_dir, tmp_path):
+    from crashlens import cli, jobs
+    assert "top_speeding_makes" in cli.QUERY_NAMES and "crash_report_run" in cli.QUERY_NAMES
+    out = str(tmp_path / "q")
+    cli.main(["query", "makes_by_casualties", "--data-dir", sample_dir,
+              "--out", out], spark=spark)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in jobs.makes_by_casualties(spark, sample_dir).collect())
+    assert got == want

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens.functions.columns import crash_key, crash_key_reason
 from crashlens.operators.profiling import column_profile, key_conflicts, row_profile
 from crashlens.plans.analyses import CRASH_KEY_SQL
+from crashlens.sources.schemas import DAMAGES_SCHEMA, PERSONS_SCHEMA, UNITS_SCHEMA
 
 
 def unmatched_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -111,17 +113,23 @@ def feed_null_profile(persons: DataFrame, units: DataFrame,
             .unionByName(column_profile(damages, "damages")))
 
 
-def feed_null_profile_sql(columns: dict[str, list[tuple[str, bool]]]) -> str:
-    """SQL for feed_null_profile given (column, is_text) per table."""
+def _null_profile_sql(table: str, schema) -> list[str]:
     parts = []
-    for table, cols in columns.items():
-        for name, is_text in cols:
-            na = f"count(*) FILTER (WHERE {name} = 'NA')" if is_text else "0"
-            parts.append(
-                f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
-                f"count(*) AS row_count, count(*) FILTER (WHERE {name} IS NULL) "
-                f"AS null_count, CAST({na} AS BIGINT) AS na_count FROM {table}")
-    return "\nUNION ALL\n".join(parts)
+    for field in schema.fields:
+        name = field.name
+        is_text = isinstance(field.dataType, T.StringType)
+        na = f"count(*) FILTER (WHERE {name} = 'NA')" if is_text else "0"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+            f"count(*) AS row_count, count(*) FILTER (WHERE {name} IS NULL) "
+            f"AS null_count, CAST({na} AS BIGINT) AS na_count FROM {table}")
+    return parts
+
+
+FEED_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    _null_profile_sql("persons", PERSONS_SCHEMA)
+    + _null_profile_sql("units", UNITS_SCHEMA)
+    + _null_profile_sql("damages", DAMAGES_SCHEMA))
 
 
 def feed_row_profile(persons: DataFrame, units: DataFrame,
@@ -174,6 +182,6 @@ def write_distinct(df: DataFrame, path: str) -> str:
     return path
 
 
-def distinct_rows_sql(table: str) -> str:
-    """SQL for the distinct whole rows of a table."""
-    return f"SELECT DISTINCT * FROM {table}"
+DISTINCT_PERSONS_SQL = "SELECT DISTINCT * FROM persons"
+DISTINCT_UNITS_SQL = "SELECT DISTINCT * FROM units"
+DISTINCT_DAMAGES_SQL = "SELECT DISTINCT * FROM damages"

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 
 import pytest
-from pyspark.sql import types as T
 
 from crashlens import jobs
 from crashlens.plans import quality
-from crashlens.sources.schemas import PERSONS_SCHEMA, UNITS_SCHEMA
 from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -18,9 +16,9 @@ CASES = [
     ("feed_row_profile", quality.FEED_ROW_PROFILE_SQL),
     ("unit_key_conflicts", quality.UNIT_KEY_CONFLICTS_SQL),
     ("person_key_conflicts", quality.PERSON_KEY_CONFLICTS_SQL),
-    ("distinct_persons", quality.distinct_rows_sql("persons")),
-    ("distinct_units", quality.distinct_rows_sql("units")),
-    ("distinct_damages", quality.distinct_rows_sql("damages")),
+    ("distinct_persons", quality.DISTINCT_PERSONS_SQL),
+    ("distinct_units", quality.DISTINCT_UNITS_SQL),
+    ("distinct_damages", quality.DISTINCT_DAMAGES_SQL),
 ]
 
 
@@ -29,15 +27,9 @@ def test_quality_matches_sql(spark, odd_dir, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, sql)
 
 
-def _columns(schema):
-    return [(f.name, isinstance(f.dataType, T.StringType)) for f in schema.fields]
-
-
 def test_null_profile_matches_sql(spark, odd_dir):
-    sql = quality.feed_null_profile_sql({
-        "persons": _columns(PERSONS_SCHEMA), "units": _columns(UNITS_SCHEMA),
-        "damages": [("crash_id", True), ("damaged_property", True)]})
-    assert_same_rows(jobs.feed_null_profile(spark, odd_dir), odd_dir, sql)
+    assert_same_rows(jobs.feed_null_profile(spark, odd_dir), odd_dir,
+                     quality.FEED_NULL_PROFILE_SQL)
 
 
 def test_quarantine_and_accepted_partition_the_feed(spark, odd_dir, tmp_path):

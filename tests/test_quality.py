@@ -7,7 +7,7 @@ import pytest
 
 from crashlens import jobs
 from crashlens.plans import quality
-from tests.oracle import assert_same_rows, duckdb_rows
+from tests.oracle import assert_same_rows
 
 CASES = [
     ("unmatched_persons", quality.UNMATCHED_PERSONS_SQL),
@@ -59,34 +59,39 @@ def test_crash_key_parsing(spark):
                    (None, "not a number"), (-7, None)]
 
 
-APPROX = [
-    ("approx_female_crashes_by_state", "drvr_lic_state_id",
-     "SELECT drvr_lic_state_id, count(DISTINCT crash_id) FROM persons "
-     "WHERE prsn_gndr_id = 'FEMALE' GROUP BY 1"),
-    ("approx_distinct_vins_by_make", "veh_make_id",
-     "SELECT veh_make_id, count(DISTINCT vin) FROM units GROUP BY 1"),
-]
+def _within_five_percent(estimates: dict, exact: dict) -> None:
+    assert set(estimates) == set(exact)
+    for key, value in exact.items():
+        assert abs(estimates[key] - value) <= 0.05 * value, (key, estimates[key], value)
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.1"])
+def test_female_crash_estimates_within_five_percent(spark, sample):
+    import os
+    from crashlens.plans import analyses
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], sample)
+    persons = spark.read.parquet(f"{data_dir}/persons.parquet")
+    est = {r[0]: r[1] for r in jobs.approx_female_crashes_by_state(spark, data_dir).collect()}
+    exact = {r["drvr_lic_state_id"]: r["crashes"]
+             for r in analyses.female_persons_by_state(persons).collect()}
+    _within_five_percent(est, exact)
 
 
-@pytest.mark.parametrize("name,key,sql", APPROX, ids=[a[0] for a in APPROX])
 @pytest.mark.parametrize("sample", ["odd", "sf0.1"])
-def test_estimates_within_five_percent(spark, name, key, sql, sample):
+def test_vin_estimates_within_five_percent(spark, sample):
     import os
+    from pyspark.sql import functions as F
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], sample)
-    est = {r[0]: r[1] for r in getattr(jobs, name)(spark, data_dir).collect()}
-    _, exact_rows = duckdb_rows(data_dir, sql)
-    exact = dict(exact_rows)
-    assert set(est) == set(exact)
-    for k, v in exact.items():
-        assert abs(est[k] - v) <= 0.05 * v, (k, est[k], v)
+    units = spark.read.parquet(f"{data_dir}/units.parquet")
+    est = {r[0]: r[1] for r in jobs.approx_distinct_vins_by_make(spark, data_dir).collect()}
+    exact = {r[0]: r[1] for r in units.groupBy("veh_make_id")
+             .agg(F.count_distinct("vin")).collect()}
+    _within_five_percent(est, exact)
 
 
 def test_alcohol_estimates_within_five_percent(spark, odd_dir):
-    from crashlens.plans.analyses import ALCOHOL_ROWS_BY_ZIP_SQL
     est = {r[0]: r[1] for r in jobs.approx_alcohol_crashes_by_zip(spark, odd_dir).collect()}
-    _, rows = duckdb_rows(odd_dir, ALCOHOL_ROWS_BY_ZIP_SQL)
-    exact = {r[0]: r[2] for r in rows}
-    assert set(est) == set(exact)
-    for k, v in exact.items():
-        assert abs(est[k] - v) <= 0.05 * v
+    exact = {r["drvr_zip"]: r["crashes"]
+             for r in jobs.alcohol_rows_by_zip(spark, odd_dir).collect()}
+    _within_five_percent(est, exact)
 

@@ -166,7 +166,10 @@ def female_state_counts_stream(persons: DataFrame, table_path: str,
 
 def read_scalar_count(spark: SparkSession, table_path: str,
                       snapshot_path: str | None = None) -> DataFrame:
-    """Current value of a running count; 0 before any row matched."""
+    """Current value of a running count; 0 before any row matched, and
+    before the first batch wrote its table."""
+    if not exists(spark, table_path):
+        return spark.range(1).select(F.lit(0).cast("bigint").alias("n"))
     current = latest_values(spark, table_path, [], snapshot_path)
     return current.select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
                           .alias("n"))

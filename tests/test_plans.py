@@ -81,3 +81,48 @@ def test_severe_damage_condition_filters_units_before_dedup(spark, sample_dir):
     filters = [line for line in plan.splitlines()
                if line.startswith("Condition") and "veh_dmag_scl" in line]
     assert filters
+
+
+def test_hot_crash_join_is_split_by_adaptive_execution(spark):
+    from pyspark.sql import functions as F
+
+    from crashlens.operators.relations import person_units
+    from crashlens.sources.schemas import PERSONS_SCHEMA, UNITS_SCHEMA
+
+    def feed(schema, rows):
+        # Made-up rows: a third of them belong to crash 1.
+        cols = []
+        for field in schema.fields:
+            if field.name == "crash_id":
+                value = F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id"))
+            elif field.name == "unit_nbr":
+                value = F.lit(1)
+            elif field.name == "prsn_nbr":
+                value = F.hash(F.col("id"))
+            else:
+                value = F.lit(None)
+            cols.append(value.cast(field.dataType).alias(field.name))
+        return spark.range(rows).select(*cols)
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        counted = person_units(feed(PERSONS_SCHEMA, 30000), feed(UNITS_SCHEMA, 300)) \
+            .groupBy("veh_make_id").count()
+        rows = counted.collect()
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    # The 100 hot unit rows are identical, so 10000 hot persons pair with
+    # one unit; each other person pairs with the unit of the same id.
+    hot = 10000 * 1
+    others = sum(1 for i in range(300) if i % 3)
+    assert rows[0]["count"] == hot + others
+    assert "skew=true" in plan

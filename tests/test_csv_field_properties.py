@@ -14,7 +14,7 @@ from crashlens.functions.columns import csv_field
 TEXT = st.one_of(st.none(), st.text(alphabet='ab ,"\n\r\té', max_size=6))
 
 
-@settings(max_examples=8, deadline=None,
+@settings(max_examples=8, deadline=None, derandomize=True,
           suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=20))
 def test_lines_parse_back_to_the_values(spark, values):

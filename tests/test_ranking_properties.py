@@ -19,7 +19,7 @@ def _brute_order(rows):
                                        r[0] is None, r[0] or ""))
 
 
-@settings(max_examples=12, deadline=None,
+@settings(max_examples=12, deadline=None, derandomize=True,
           suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(table=TABLES, n=st.integers(min_value=1, max_value=8))
 def test_top_n_and_number_rows_match_brute_force(spark, table, n):
@@ -33,7 +33,7 @@ def test_top_n_and_number_rows_match_brute_force(spark, table, n):
     assert got_all == want
 
 
-@settings(max_examples=8, deadline=None,
+@settings(max_examples=8, deadline=None, derandomize=True,
           suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(groups=st.dictionaries(st.sampled_from(["g1", "g2", None]), TABLES,
                               max_size=3),

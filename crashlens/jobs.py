@@ -198,6 +198,13 @@ def hit_and_run_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.hit_and_run_by_state(_units(spark, data_dir))
 
 
+def helmet_use_of_killed_riders(spark: SparkSession, data_dir: str
+                                ) -> DataFrame:
+    """Two-wheeler riders and killed riders per helmet label."""
+    return analyses.helmet_use_of_killed_riders(_persons(spark, data_dir),
+                                                _units(spark, data_dir))
+
+
 # ------------------------------------------------------- unit-damage pairs
 def unit_damages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct unit rows paired with distinct damage rows of their crash."""

@@ -667,3 +667,38 @@ TOP_SPEEDING_MAKES_BY_CRASHES_SQL = (
     + _ranked_sql(_SPEEDING_COUNTS_SQL.replace("count(*) AS pairs",
                                                "count(DISTINCT crash_id) AS crashes"),
                   "veh_make_id", "crashes", 5) + ")")
+
+
+def helmet_use_of_killed_riders(persons: DataFrame, units: DataFrame
+                                ) -> DataFrame:
+    """Two-wheeler riders per helmet label over person-unit pairs: rider
+    pairs, killed pairs and killed per 1000.
+
+    A rider is a person paired with a motorcycle, police motorcycle or
+    pedal-cyclist unit; pairs come from distinct whole rows as usual.
+    """
+    pairs = person_units(persons, units,
+                         person_cols=("crash_id", "unit_nbr", "prsn_helmet_id",
+                                      "prsn_injry_sev_id"),
+                         unit_cols=("veh_body_styl_id", "unit_desc_id"))
+    killed = F.col("prsn_injry_sev_id") == "KILLED"
+    return (pairs.filter(is_two_wheeler())
+            .groupBy("prsn_helmet_id")
+            .agg(F.count(F.lit(1)).alias("rider_pairs"),
+                 F.count(F.when(killed, 1)).alias("killed_pairs"))
+            .withColumn("killed_per_1000",
+                        F.col("killed_pairs") * 1000.0 / F.col("rider_pairs")))
+
+
+HELMET_USE_OF_KILLED_RIDERS_SQL = """
+SELECT p.prsn_helmet_id, count(*) AS rider_pairs,
+       count(*) FILTER (WHERE p.prsn_injry_sev_id = 'KILLED') AS killed_pairs,
+       count(*) FILTER (WHERE p.prsn_injry_sev_id = 'KILLED') * 1000.0 / count(*)
+         AS killed_per_1000
+FROM (SELECT DISTINCT * FROM persons) p
+JOIN (SELECT DISTINCT * FROM units) u
+  ON p.crash_id = u.crash_id AND p.unit_nbr = u.unit_nbr
+WHERE u.veh_body_styl_id IN ('MOTORCYCLE', 'POLICE MOTORCYCLE')
+   OR u.unit_desc_id = 'PEDALCYCLIST'
+GROUP BY p.prsn_helmet_id
+"""

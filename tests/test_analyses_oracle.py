@@ -44,6 +44,7 @@ CASES = [
     ("fatalities_by_hour", analyses.FATALITIES_BY_HOUR_SQL),
     ("fatality_rate_by_restraint", analyses.FATALITY_RATE_BY_RESTRAINT_SQL),
     ("hit_and_run_by_state", analyses.HIT_AND_RUN_BY_STATE_SQL),
+    ("helmet_use_of_killed_riders", analyses.HELMET_USE_OF_KILLED_RIDERS_SQL),
 ]
 
 

@@ -29,6 +29,7 @@ LAZY_JOBS = [
     "approx_alcohol_crashes_by_zip", "approx_distinct_vins_by_make",
     "top_speeding_makes_by_crashes", "fatalities_by_hour",
     "fatality_rate_by_restraint", "hit_and_run_by_state",
+    "helmet_use_of_killed_riders",
 ]
 
 

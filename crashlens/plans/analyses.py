@@ -626,8 +626,8 @@ def fatality_rate_by_restraint(persons: DataFrame) -> DataFrame:
 FATALITY_RATE_BY_RESTRAINT_SQL = """
 SELECT prsn_rest_id, count(*) AS person_rows,
        count(*) FILTER (WHERE prsn_injry_sev_id = 'KILLED') AS killed_rows,
-       count(*) FILTER (WHERE prsn_injry_sev_id = 'KILLED') * 1000.0 / count(*)
-         AS killed_per_1000
+       CAST(count(*) FILTER (WHERE prsn_injry_sev_id = 'KILLED') AS DOUBLE)
+         * 1000 / count(*) AS killed_per_1000
 FROM persons GROUP BY prsn_rest_id
 """
 
@@ -693,8 +693,8 @@ def helmet_use_of_killed_riders(persons: DataFrame, units: DataFrame
 HELMET_USE_OF_KILLED_RIDERS_SQL = """
 SELECT p.prsn_helmet_id, count(*) AS rider_pairs,
        count(*) FILTER (WHERE p.prsn_injry_sev_id = 'KILLED') AS killed_pairs,
-       count(*) FILTER (WHERE p.prsn_injry_sev_id = 'KILLED') * 1000.0 / count(*)
-         AS killed_per_1000
+       CAST(count(*) FILTER (WHERE p.prsn_injry_sev_id = 'KILLED') AS DOUBLE)
+         * 1000 / count(*) AS killed_per_1000
 FROM (SELECT DISTINCT * FROM persons) p
 JOIN (SELECT DISTINCT * FROM units) u
   ON p.crash_id = u.crash_id AND p.unit_nbr = u.unit_nbr

@@ -41,13 +41,18 @@ def _changelog_writer(table_path: str):
 def start_running_aggregate(stream: DataFrame, keys: list[str],
                             aggs: list[Column], table_path: str,
                             checkpoint: str,
-                            trigger_once: bool = True) -> StreamingQuery:
-    """Start a grouped (or, with no keys, global) running aggregate."""
+                            until_caught_up: bool = True) -> StreamingQuery:
+    """Start a grouped (or, with no keys, global) running aggregate.
+
+    With ``until_caught_up`` the query processes the files present when it
+    starts and then stops; otherwise it keeps running, one micro-batch
+    every ten seconds.
+    """
     grouped = stream.groupBy(*keys).agg(*aggs)
     writer = (grouped.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_changelog_writer(table_path)))
-    writer = (writer.trigger(availableNow=True) if trigger_once
+    writer = (writer.trigger(availableNow=True) if until_caught_up
               else writer.trigger(processingTime="10 seconds"))
     return writer.start()
 

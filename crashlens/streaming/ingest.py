@@ -48,11 +48,11 @@ def _damages_writer(accepted_path: str, quarantine_path: str):
 
 def damages_ingest_stream(damages: DataFrame, accepted_path: str,
                           quarantine_path: str, checkpoint: str,
-                          trigger_once: bool = True) -> StreamingQuery:
+                          until_caught_up: bool = True) -> StreamingQuery:
     """Start the damages ingest; see the module notes."""
     writer = (damages.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(_damages_writer(accepted_path, quarantine_path)))
-    writer = (writer.trigger(availableNow=True) if trigger_once
+    writer = (writer.trigger(availableNow=True) if until_caught_up
               else writer.trigger(processingTime="10 seconds"))
     return writer.start()
 
@@ -82,7 +82,7 @@ def stage_distinct_units(units: DataFrame, path: str, table_name: str,
 
 def person_units_stream(persons: DataFrame, staged_units: DataFrame,
                         output_path: str, checkpoint: str,
-                        trigger_once: bool = True) -> StreamingQuery:
+                        until_caught_up: bool = True) -> StreamingQuery:
     """Start pairing streamed persons with staged distinct units."""
     pairs = (persons.dropDuplicates()
              .select(*PERSON_PAIR_COLUMNS)
@@ -91,6 +91,6 @@ def person_units_stream(persons: DataFrame, staged_units: DataFrame,
     writer = (pairs.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint)
               .option("path", output_path))
-    writer = (writer.trigger(availableNow=True) if trigger_once
+    writer = (writer.trigger(availableNow=True) if until_caught_up
               else writer.trigger(processingTime="10 seconds"))
     return writer.start()

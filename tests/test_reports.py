@@ -165,3 +165,24 @@ def test_command_line_runs_one_query(spark, sample_dir, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in jobs.makes_by_casualties(spark, sample_dir).collect())
     assert got == want
+
+
+def test_command_line_exit_status(sample_dir, tmp_path):
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo)
+    base = [sys.executable, "-m", "crashlens.cli", "report", "--format", "parquet",
+            "--units", f"{sample_dir}/units.parquet",
+            "--damages", f"{sample_dir}/damages.parquet",
+            "--shared-dir", str(tmp_path / "shared")]
+    ok = subprocess.run(base + ["--persons", f"{sample_dir}/persons.parquet",
+                                "--out", str(tmp_path / "ok")],
+                        env=env, capture_output=True, timeout=600)
+    assert ok.returncode == 0
+    assert len(os.listdir(tmp_path / "ok")) == 8
+    failed = subprocess.run(base + ["--persons", str(tmp_path / "missing"),
+                                    "--out", str(tmp_path / "failed")],
+                            env=env, capture_output=True, timeout=600)
+    assert failed.returncode != 0
+    assert not os.path.exists(tmp_path / "failed")

@@ -1,8 +1,8 @@
 """Readers for the crash feeds.
 
-CSV feeds are read the way the daily job has always read them: a header row,
-PERMISSIVE parsing, so a field that does not parse as its declared type
-becomes NULL while the rest of the row survives. The text ``NA`` is a real
+CSV feeds are read with a header row and PERMISSIVE parsing, so a field
+that does not parse as its declared type becomes NULL while the rest of
+the row survives. The text ``NA`` is a real
 label and is never read as NULL. Parquet tables are read as they are; all
 analyses accept any DataFrame with the feed columns.
 """

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.decontamination import find_overlaps
+from crashlens.llm.near_copies import near_copy_groups
 from crashlens.llm.tokens import read_tokens, write_tokens
 from crashlens.session import fresh_dir
 
@@ -39,3 +40,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_tokens(table(spark, data_dir, "documents"), folder, tokenizer)
     return read_tokens(spark, folder, with_ids=False)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-copy group of each document, by five-word shingles at 75 per cent."""
+    return near_copy_groups(table(spark, data_dir, "documents"))

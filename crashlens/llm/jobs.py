@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.decontamination import find_overlaps
+from crashlens.llm.language_model import score_documents
 from crashlens.llm.near_copies import near_copy_groups
 from crashlens.llm.tokens import read_tokens, write_tokens
 from crashlens.session import fresh_dir
@@ -45,3 +46,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy group of each document, by five-word shingles at 75 per cent."""
     return near_copy_groups(table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language model's score of each document, one tenth of them held out."""
+    return score_documents(table(spark, data_dir, "documents"))

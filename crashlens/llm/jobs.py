@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.columns import crc_bucket
 from crashlens.llm.decontamination import find_overlaps
 from crashlens.llm.language_model import score_documents
 from crashlens.llm.near_copies import near_copy_groups
+from crashlens.llm.quality import fit_quality, rate_quality
 from crashlens.llm.tokens import read_tokens, write_tokens
 from crashlens.session import fresh_dir
 
@@ -51,3 +53,16 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language model's score of each document, one tenth of them held out."""
     return score_documents(table(spark, data_dir, "documents"))
+
+
+#: A document with at least this probability counts as good.
+GOOD_QUALITY = 0.3
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of each document, one fifth of them held out."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_quality(docs, table(spark, data_dir, "labels"))
+    return rate_quality(docs, model, "score").select(
+        "doc_id", (crc_bucket("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))

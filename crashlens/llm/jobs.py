@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.columns import crc_bucket
 from crashlens.llm.decontamination import find_overlaps
 from crashlens.llm.language_model import score_documents
+from crashlens.llm.mixing import mix_sources, plan_mix, word_count
 from crashlens.llm.near_copies import near_copy_groups
 from crashlens.llm.quality import fit_quality, rate_quality
 from crashlens.llm.tokens import read_tokens, write_tokens
@@ -66,3 +67,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_quality(docs, model, "score").select(
         "doc_id", (crc_bucket("doc_id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the mix of all sources takes from each document."""
+    docs = table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
+    mixed = mix_sources(sized, plan_mix(docs))
+    return mixed.select("doc_id", "size", "mix.source_size", "mix.target",
+                        (F.size("mix.shards") * F.col("size")).alias("taken"), F.col("mix.shards").alias("shards"))

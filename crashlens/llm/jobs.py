@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.columns import crc_bucket
 from crashlens.llm.decontamination import find_overlaps
 from crashlens.llm.language_model import score_documents
+from crashlens.llm.main_text import extract_main_text, learn_weights
 from crashlens.llm.mixing import mix_sources, plan_mix, word_count
 from crashlens.llm.near_copies import near_copy_groups
 from crashlens.llm.quality import fit_quality, rate_quality
@@ -76,3 +77,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_sources(sized, plan_mix(docs))
     return mixed.select("doc_id", "size", "mix.source_size", "mix.target",
                         (F.size("mix.shards") * F.col("size")).alias("taken"), F.col("mix.shards").alias("shards"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = table(spark, data_dir, "pages")
+    texts = extract_main_text(pages.select("page_id", "url", "html"), learn_weights(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -12,11 +12,12 @@ How it works, from the whole corpus to the few documents that matter:
    documents differ in few n-grams, so a document with too many n-grams of its
    own has no partner. Most documents end here.
 2. Documents with the same set become one class, represented by its smallest key.
-3. Representatives with the same leading n-gram, under each of two orders, meet
-   in one task and are joined over a prefix tree. Popular leading n-grams are
-   dealt out over many tasks; their smallest key takes part in all of them and
-   holds the parts together.
-4. What two leading n-grams may miss is found exactly: representatives of
+3. Representatives with the same leading n-gram, under each of three orders,
+   meet in one task and are joined over a prefix tree. Popular leading n-grams
+   are dealt out over many trees; their smallest key sits in all of them and
+   holds the parts together. A second pass seats the documents that are still
+   apart with all others of the same leading n-gram.
+4. What three leading n-grams may miss is found exactly: representatives of
    different groups that share one of their first n-grams, rarest first, are
    compared. Any linked pair shares one.
 """
@@ -24,6 +25,8 @@ How it works, from the whole corpus to the few documents that matter:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components, staged
-from crashlens.llm.exchange import range_count, range_cuts, text_batches
+from crashlens.llm.exchange import add_vectors, range_count, range_cuts, text_batches
 from crashlens.llm.trie_join import similar, trie_links
 from crashlens.llm.words import mix, shingle_sets, slices, split_words
 
@@ -41,8 +44,8 @@ from crashlens.llm.words import mix, shingle_sets, slices, split_words
 REGION_EIGHTHS = 3
 #: Sets that one prefix tree joins at a time.
 TREE_SETS = 512
-SEEDS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9FB21C651E98DF25))
-SKETCH_SLOTS, SKETCH_PARTS = 1 << 20, 64
+SEEDS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93))
+SKETCH_SLOTS = 1 << 20
 
 _PROFILE = ("part int, id long, n long, fp long, shared long, region long, "
             "tokens binary, owners binary, sets binary")
@@ -110,19 +113,27 @@ def _profiles(docs: DataFrame, size: int, ranges: int) -> DataFrame:
     return docs.mapInArrow(run, _PROFILE)
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass document rows on; for each set, count its n-grams that other batches have too."""
+_PARTS = ["part", "id", "n", "fp", "shared", "region", "fps", "counts"]
+
+
+def _count_shared(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """Pass document rows on; for each set, count its n-grams that other batches have too.
+
+    The counts leave packed by range of the set fingerprint, to be added up there.
+    """
     packed: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-    names = ["id", "n", "fp", "shared", "region"]
     for batch in batches:
         alone = batch.column("tokens").is_null()
-        yield batch.filter(alone).select(names)
+        docs = batch.filter(alone)
+        yield pa.RecordBatch.from_arrays([*(docs.column(name) for name in _PARTS[:6]),
+                                          *[pa.nulls(docs.num_rows, pa.binary())] * 2], _PARTS)
         rest = batch.filter(pc.invert(alone))
         for part, tokens, owners, sets in zip(*(rest.column(c).to_pylist() for c in
                                                 ("part", "tokens", "owners", "sets")), strict=True):
             token = np.frombuffer(tokens, "<u4")
             owner = np.frombuffer(owners, f"<u{len(owners) // len(token)}")
-            packed.setdefault(part, []).append((token, np.frombuffer(sets, np.int64)[owner]))
+            packed.setdefault(part, []).append((token, np.frombuffer(sets, np.uint64)[owner]))
+    sums: list[tuple[np.ndarray, np.ndarray]] = []
     for entries in packed.values():
         token = np.concatenate([t for t, _ in entries])
         owner = np.concatenate([o for _, o in entries])
@@ -131,14 +142,37 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         shared = np.zeros(len(token), dtype=bool)
         shared[order[1:]] |= same
         shared[order[:-1]] |= same
-        fp, count = np.unique(owner[shared & (owner != 0)], return_counts=True)
-        nothing = pa.nulls(len(fp), pa.int64())
-        yield pa.RecordBatch.from_arrays([nothing, nothing, pa.array(fp), pa.array(count, pa.int64()), nothing], names)
+        sums.append(np.unique(owner[shared & (owner != 0)], return_counts=True))
+    fp, count = _added(sums)
+    cuts = range_cuts(fp, ranges)
+    rows = [r for r in range(ranges) if cuts[r + 1] > cuts[r]]
+    nothing = pa.nulls(len(rows), pa.int64())
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(rows, pa.int32()), *[nothing] * 5,
+         pa.array([fp[cuts[r] : cuts[r + 1]].tobytes() for r in rows], pa.binary()),
+         pa.array([count[cuts[r] : cuts[r + 1]].tobytes() for r in rows], pa.binary())], _PARTS)
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints in ascending order with the sums of their counts."""
+    if not parts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    fp, which = np.unique(np.concatenate([f for f, _ in parts]), return_inverse=True)
+    total = np.zeros(len(fp), dtype=np.int64)
+    np.add.at(total, which, np.concatenate([c for _, c in parts]))
+    return fp.view(np.uint64), total
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = [(np.frombuffer(fp, np.uint64), np.frombuffer(count, np.int64)) for batch in batches
+             for fp, count in zip(batch.column("fps").to_pylist(), batch.column("counts").to_pylist(), strict=True)]
+    fp, total = _added(parts)
+    yield pa.RecordBatch.from_arrays([pa.array(fp.view(np.int64)), pa.array(total)], ["fp", "found"])
 
 
 def _token_sets(docs: DataFrame, size: int) -> DataFrame:
     """Each document's n-gram set, with its leading n-gram under each order."""
-    leads = [f"lead{k}" for k in range(len(SEEDS))]
+    leads = _leads()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
@@ -158,16 +192,62 @@ def _sets(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(value, np.uint64) for value in column.to_pylist()]
 
 
-def _tree_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links among sets with the same leading n-gram, found over prefix trees."""
-    leads = F.explode(F.array(*(F.struct(F.lit(k).alias("turn"), F.col(f"lead{k}").alias("lead"))
-                                for k in range(len(SEEDS)))))
-    members = sets.select("id", leads.alias("x")).select("id", "x.*")
+def _leads() -> list[str]:
+    return [f"lead{k}" for k in range(len(SEEDS))]
+
+
+def _members(sets: DataFrame) -> DataFrame:
+    """Each set's leading n-gram under each order, as rows."""
+    pairs = F.explode(F.array(*(F.struct(F.lit(k).alias("turn"), F.col(lead).alias("lead"))
+                                for k, lead in enumerate(_leads()))))
+    return sets.select("id", pairs.alias("x")).select("id", "x.*")
+
+
+def _first_seats(sets: DataFrame) -> DataFrame:
+    """Deal the sets with one leading n-gram out over trees; the smallest key sits in all of them."""
+    members = _members(sets)
     groups = members.groupBy("turn", "lead").agg(F.count("*").alias("size"), F.min("id").alias("center")) \
-        .where("size > 1").withColumn("chunks", F.ceil(F.col("size") / TREE_SETS))
-    chunk = F.when(F.col("id") == F.col("center"), F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)) \
-        .otherwise(F.array(F.pmod(F.xxhash64("id"), "chunks")))
-    seats = members.join(groups, ["turn", "lead"]).select("id", "turn", "lead", F.explode(chunk).alias("chunk"))
+        .where("size > 1").withColumn("trees", F.ceil(F.col("size") / TREE_SETS))
+    every = F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)
+    own = F.array(F.pmod(F.xxhash64("id"), "trees"))
+    return members.join(groups, ["turn", "lead"]).select(
+        "id", "turn", "lead", F.explode(F.when(F.col("id") == F.col("center"), every).otherwise(own)).alias("tree"))
+
+
+def _second_seats(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Seat all pairs that share a leading n-gram but not yet a group in a common tree.
+
+    In each lead's set of documents, those of the smallest group ("inner") are
+    dealt out once, and every part of the others ("outer") meets every part of
+    the inner ones and of the outer ones.
+    """
+    members = _members(sets).join(groups.hint("merge"), F.col("id") == F.col("node"), "left") \
+        .withColumn("component", F.coalesce("component", "id"))
+    largest = members.groupBy("turn", "lead", "component").agg(F.count("*").alias("size")) \
+        .groupBy("turn", "lead").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("size")) \
+        .where("size > top.size")
+    half = TREE_SETS // 2
+    inner = F.ceil(F.col("top.size") / half)
+    outer = F.ceil((F.col("size") - F.col("top.size")) / half)
+    shares = largest.select("turn", "lead", F.col("top.component").alias("main"), inner.alias("inner"),
+                            outer.alias("outer"))
+    spread = F.xxhash64("id")
+    zero = F.lit(0).cast("long")
+
+    def tree(kind: str, left: F.Column, right: F.Column) -> F.Column:
+        return F.xxhash64(F.lit(kind), left.cast("long"), right.cast("long"))
+
+    a, b = F.pmod(spread, "inner"), F.pmod(spread, "outer")
+    inner_trees = F.transform(F.sequence(zero, F.col("outer") - 1), lambda k: tree("inner", a, k))
+    outer_trees = F.concat(
+        F.transform(F.sequence(zero, F.col("inner") - 1), lambda k: tree("inner", k, b)),
+        F.transform(F.sequence(zero, F.col("outer") - 1), lambda k: tree("outer", F.least(b, k), F.greatest(b, k))))
+    trees = F.when(F.col("component") == F.col("main"), inner_trees).otherwise(outer_trees)
+    return members.join(shares, ["turn", "lead"]).select("id", "turn", "lead", F.explode(trees).alias("tree"))
+
+
+def _tree_links(sets: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
+    """Links among the sets that sit in the same tree, as stars around each smallest key."""
     seated = seats.hint("merge").join(sets.select("id", "tokens"), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +270,7 @@ def _tree_links(sets: DataFrame, percent: int) -> DataFrame:
 
         group, ids, tokens = None, [], []
         for batch in batches:
-            for now, id_, value in zip(zip(*(batch.column(c).to_pylist() for c in ("turn", "lead", "chunk")),
+            for now, id_, value in zip(zip(*(batch.column(c).to_pylist() for c in ("turn", "lead", "tree")),
                                            strict=True), batch.column("id").to_pylist(),
                                        _sets(batch.column("tokens")), strict=True):
                 if now != group and ids:
@@ -202,40 +282,25 @@ def _tree_links(sets: DataFrame, percent: int) -> DataFrame:
         if ids:
             yield links(ids, tokens)
 
-    order = ["turn", "lead", "chunk"]
+    order = ["turn", "lead", "tree"]
     return seated.repartition(*order).sortWithinPartitions(*order).mapInArrow(run, "a long, b long")
 
 
 def _frequency_sketch(sets: DataFrame) -> np.ndarray:
     """How many sets have an n-gram of each slot: a table of fixed size, whatever the corpus."""
-    width = SKETCH_SLOTS // SKETCH_PARTS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         total = np.zeros(SKETCH_SLOTS, dtype=np.int64)
         for batch in batches:
             for value in _sets(batch.column("tokens")):
-                np.add.at(total, (value % np.uint64(SKETCH_SLOTS)).astype(np.int64), 1)
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(SKETCH_PARTS), pa.int32()),
-                                          "counts": [part.tobytes() for part in total.reshape(-1, width)]})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
-        yield pa.RecordBatch.from_pydict({"part": pa.array(sums, pa.int32()),
-                                          "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
+                total[(value % np.uint64(SKETCH_SLOTS)).astype(np.int64)] += 1
+        yield total
 
-    schema = "part int, counts binary"
-    rows = sets.select("tokens").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
-    table = np.zeros((SKETCH_PARTS, width), dtype=np.int64)
-    for row in rows:
-        table[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    return table.ravel()
+    return add_vectors(sets.select("tokens"), count, SKETCH_SLOTS)
 
 
 def _remaining_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between sets of different groups, all of them."""
+    """Links between sets of different groups that share no leading n-gram, all of them."""
     sketch = sets.sparkSession.sparkContext.broadcast(_frequency_sketch(sets))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,11 +325,15 @@ def _remaining_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFr
         .select("token", "id", "n", F.coalesce("component", "id").alias("component"))
     mixed = posts.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
         .where("lo < hi").select("token")
-    posts = staged(sets.sparkSession, posts.join(mixed, "token", "left_semi"), "posts")
-    left = posts.select("token", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    right = posts.select("token", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+    posts = staged(sets.sparkSession, posts.join(mixed, "token", "left_semi").join(
+        sets.select("id", F.array(*_leads()).alias("leads")), "id"), "posts")
+    left = posts.select("token", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"),
+                        F.col("leads").alias("la"))
+    right = posts.select("token", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"),
+                         F.col("leads").alias("lb"))
     sized = (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-    pairs = left.join(right, "token").where((F.col("ca") < F.col("cb")) & sized).select("a", "b").distinct()
+    met = [F.col("la")[k] == F.col("lb")[k] for k in range(len(SEEDS))]
+    pairs = left.join(right, "token").where((F.col("ca") < F.col("cb")) & sized & ~reduce(or_, met)).select("a", "b").distinct()
     return pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("left")), "a") \
         .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("right")), "b") \
         .mapInArrow(compare, "a long, b long")
@@ -291,22 +360,30 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
         raise ValueError("percent must lie between 63 and 100")
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    parts = staged(spark, _profiles(docs, size, range_count(spark)).repartition("part").mapInArrow(
-        _count_shared, "id long, n long, fp long, shared long, region long"), "profiles")
+    ranges = range_count(spark)
+    parts = staged(spark, _profiles(docs, size, ranges).repartition("part").mapInArrow(
+        lambda batches: _count_shared(batches, ranges),
+        "part int, id long, n long, fp long, shared long, region long, fps binary, counts binary"), "profiles")
+    found = parts.where("id IS NULL").select("part", "fps", "counts").repartition("part") \
+        .mapInArrow(_add_counts, "fp long, found long")
     # Copies add up alike on both sides of the test.
     lacks = F.col("n") - F.ceil(percent * F.col("n") / 100)
-    classes = parts.groupBy("fp").agg(
+    classes = parts.where("n > 0").groupBy("fp").agg(
         F.min("id").alias("head"), F.max("n").alias("n"), F.sum("shared").alias("shared"),
-        F.sum("region").alias("region"), F.count("id").alias("copies")).where("n > 0")
+        F.sum("region").alias("region"), F.count("id").alias("copies")) \
+        .join(found.hint("merge"), "fp", "left").withColumn("shared", F.col("shared") + F.coalesce("found", F.lit(0)))
     classes = staged(spark, classes.select(
         "fp", "head", (F.col("shared") >= F.col("region") - F.col("copies") * lacks).alias("open")), "classes")
     heads = classes.where("open").select(F.col("head").alias("id")).distinct()
     sets = staged(spark, _token_sets(docs.join(heads.hint("merge"), "id", "left_semi"), size), "sets")
-    links = staged(spark, _tree_links(sets, percent), "links")
+    links = staged(spark, _tree_links(sets, _first_seats(sets), percent), "links")
     groups = connected_components(links)
-    more = staged(spark, _remaining_links(sets, groups, percent), "links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    for find in (lambda: _tree_links(sets, _second_seats(sets, groups), percent),
+                 lambda: _remaining_links(sets, groups, percent)):
+        more = staged(spark, find(), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = connected_components(links)
     found = classes.join(groups, F.col("head") == F.col("node"), "left") \
         .select("fp", F.coalesce("component", "head").alias("component"))
     return parts.where("id IS NOT NULL").select("id", "n", "fp").join(found, "fp", "left").groupBy("id").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.columns import crc_bucket
+from crashlens.llm.conversations import render_conversations
 from crashlens.llm.decontamination import find_overlaps
 from crashlens.llm.language_model import score_documents
 from crashlens.llm.main_text import extract_main_text, learn_weights
@@ -84,3 +85,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     texts = extract_main_text(pages.select("page_id", "url", "html"), learn_weights(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal conversation, rendered as one training text."""
+    return render_conversations(table(spark, data_dir, "conversations"))

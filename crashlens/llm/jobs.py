@@ -19,6 +19,7 @@ from crashlens.llm.language_model import score_documents
 from crashlens.llm.main_text import extract_main_text, learn_weights
 from crashlens.llm.mixing import mix_sources, plan_mix, word_count
 from crashlens.llm.near_copies import near_copy_groups
+from crashlens.llm.nearest import nearest_vectors
 from crashlens.llm.quality import fit_quality, rate_quality
 from crashlens.llm.tokens import read_tokens, write_tokens
 from crashlens.session import fresh_dir
@@ -90,3 +91,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every maximal conversation, rendered as one training text."""
     return render_conversations(table(spark, data_dir, "conversations"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th one, among all."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.components import small_batches
 from crashlens.llm.elias_fano import EliasFano
 from crashlens.llm.words import slices, split_words
 
@@ -61,15 +62,15 @@ class WordEncoder:
     newer word takes the place of an older one in the same slot.
     """
 
-    SLOTS, WIDTH = 1 << 20, 8
+    SLOTS, WIDTH = 1 << 19, 8
 
     def __init__(self, path: str, separator: str = "<|endoftext|>"):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.full, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.plain.normalizer = None  # nothing to do for lower-cased ASCII
-        self.separator, self.separator_id = separator, self.full.token_to_id(separator)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.normalizer = self.tokenizer.normalizer
+        self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
         self.keys = np.zeros(self.SLOTS, dtype=np.uint64)
         self.lengths = np.zeros(self.SLOTS, dtype=np.uint8)
         self.ids = np.zeros((self.SLOTS, self.WIDTH), dtype=np.uint32)
@@ -77,11 +78,12 @@ class WordEncoder:
     def _encode(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; words go to the tokenizer in long joined texts."""
         out: list[list[int]] = [[]] * len(words)
-        for tokenizer, ascii_only in ((self.plain, True), (self.full, False)):
+        for normalizer, ascii_only in ((None, True), (self.normalizer, False)):  # lower-cased ASCII is normal already
+            self.tokenizer.normalizer = normalizer
             mine = [i for i, word in enumerate(words) if word.isascii() == ascii_only and "<|" not in word]
             groups = [mine[k : k + 256] for k in range(0, len(mine), 256)]
             texts = [self.separator.join(words[i] for i in group) for group in groups]
-            for group, encoded in zip(groups, tokenizer.encode_batch_fast(texts, add_special_tokens=False),
+            for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False),
                                       strict=True):
                 ids = np.array(encoded.ids, dtype=np.uint32)
                 ends = np.append(np.flatnonzero(ids == self.separator_id), len(ids)).tolist()
@@ -90,7 +92,7 @@ class WordEncoder:
                     out[i], begin = ids[begin:end], end + 1
         for i, word in enumerate(words):
             if "<|" in word:
-                out[i] = self.full.encode(word, add_special_tokens=False).ids
+                out[i] = self.tokenizer.encode(word, add_special_tokens=False).ids
         return out
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +187,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_i
 
     ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")) \
         .repartitionByRange("key").sortWithinPartitions("key")
-    done = ordered.mapInArrow(write, "shard long, name string, tokens long, docs long").collect()
+    with small_batches(docs.sparkSession):
+        done = ordered.mapInArrow(write, "shard long, name string, tokens long, docs long").collect()
     shards, start = [], 0
     for row in sorted(done):
         shards.append({"name": row["name"], "start": start, "tokens": row["tokens"], "docs": row["docs"]})

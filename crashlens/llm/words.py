@@ -26,7 +26,7 @@ WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
 #: Text handled in one go, which bounds the memory of a task.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def mix(values: np.ndarray) -> np.ndarray:

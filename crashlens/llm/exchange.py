@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.llm.words import slices
 
 #: Pieces of text (see ``words.slices``) whose fingerprints travel together.
-BATCH_SLICES = 8
+BATCH_SLICES = 16
 
 
 def range_count(spark: SparkSession) -> int:

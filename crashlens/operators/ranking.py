@@ -11,8 +11,8 @@ Plan shapes, chosen so no step gathers an unbounded set into one task:
   (TakeOrderedAndProject). Numbering happens on those ``n`` rows only.
 - ``top_per_group`` is a row_number window partitioned by the group; Spark
   adds a partial per-group limit before the shuffle (WindowGroupLimit).
-- ``number_rows`` numbers a whole table: a range-partitioned sort, a
-  per-partition row number, and per-partition offsets computed from one
+- ``number_rows`` numbers a whole table: a range-partitioned sort, written
+  once, a per-partition row number, and per-partition offsets computed from one
   count per partition (a table bounded by the partition count).
 """
 
@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import shared_dir
+
 
 def rank_order(metric: str, keys) -> list[Column]:
     """Metric descending with NULL last, then keys ascending with NULL last."""
@@ -82,20 +84,15 @@ def number_rows(df: DataFrame, order: list[Column],
 
     Runs distributed: the range-partitioned sort keeps partitions in order,
     each partition numbers its own rows, and the start of each partition
-    comes from a running sum over one count per partition. Both uses of the
-    sorted data share one exchange in the same plan, so they see the same
-    partition boundaries. The partition count is fixed (the session's
-    shuffle partition count) so that adaptive execution does not coalesce
-    the two reads of that exchange differently.
+    comes from a running sum over one count per partition. The sorted rows
+    are written to the shared folder when this is called, because both uses
+    must see the same partition boundaries, which Spark samples anew for
+    every plan; that starts a Spark job.
     """
-    conf = df.sparkSession.conf
-    parts = int(conf.get("spark.sql.shuffle.partitions"))
-    part = (df.repartitionByRange(parts, *order)
-              .withColumn("_part", F.spark_partition_id()))
-    if conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        # Without exchange reuse the two uses below would sort separately;
-        # pin the partition numbers by writing them to the shared folder.
-        part = part.checkpoint(eager=True)
+    shared_dir(df.sparkSession)
+    part = (df.repartitionByRange(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
     sizes = part.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(

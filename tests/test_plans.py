@@ -29,7 +29,8 @@ LAZY_JOBS = [
     "approx_alcohol_crashes_by_zip", "approx_distinct_vins_by_make",
     "top_speeding_makes_by_crashes", "fatalities_by_hour",
     "fatality_rate_by_restraint", "hit_and_run_by_state",
-    "helmet_use_of_killed_riders",
+    "helmet_use_of_killed_riders", "alcohol_result_by_severity",
+    "death_count_conflicts",
 ]
 
 
@@ -63,10 +64,9 @@ def test_top_lists_are_broadcast_into_semi_joins(spark, sample_dir):
     assert "BroadcastExchange" in plan
 
 
-def test_whole_table_rank_is_range_partitioned(spark, sample_dir):
+def test_whole_table_rank_numbers_each_partition_apart(spark, sample_dir):
     plan = _plan(jobs.casualties_by_make(spark, sample_dir))
-    assert "rangepartitioning" in plan
-    assert "Window" in plan
+    assert "windowspecdefinition(_part" in plan
 
 
 def test_dedup_combines_map_side(spark, sample_dir):

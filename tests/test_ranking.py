@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -89,3 +90,19 @@ def test_number_rows_without_exchange_reuse(spark):
     want = {r["k"]: r["rank"] for r in df.withColumn(
         "rank", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_number_rows_with_a_column_outside_the_order(spark, reuse):
+    df = spark.range(0, 60_000, numPartitions=12).select(
+        (F.col("id") % 97).alias("n"), F.col("id").cast("string").alias("k"),
+        F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    order = rank_order("n", "k")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = {r["k"]: r["rank"] for r in number_rows(df, order).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    want = {r["k"]: r["rank"] for r in df.withColumn(
+        "rank", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want

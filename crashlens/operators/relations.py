@@ -29,9 +29,6 @@ PERSON_PAIR_COLUMNS = ("crash_id", "unit_nbr", "prsn_nbr", "prsn_ethnicity_id",
 UNIT_PAIR_COLUMNS = ("veh_body_styl_id", "veh_make_id", "veh_color_id",
                      "veh_lic_state_id") + FACTOR_COLUMNS
 
-# Largest list that keep_top_values broadcasts; longer lists are shuffled.
-BROADCAST_LIST_LIMIT = 100_000
-
 
 def dedup(df: DataFrame) -> DataFrame:
     """Remove rows equal in every column; NULLs compare equal."""
@@ -111,16 +108,12 @@ def unit_damages(units: DataFrame, damages: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------- semi joins
-def keep_top_values(df: DataFrame, column: str, top: DataFrame,
-                    max_rows: int) -> DataFrame:
+def keep_top_values(df: DataFrame, column: str, top: DataFrame) -> DataFrame:
     """Rows whose ``column`` value is in ``top`` (a semi join).
 
-    ``max_rows`` is the caller's bound on the size of ``top`` (for a top-N
-    list, N). The list is broadcast only when that bound is small; NULL
+    Spark sees the limit of a top-N list and broadcasts it by itself. NULL
     values match nothing.
     """
     values = top.select(F.col(column).alias("_value")).filter(
         F.col("_value").isNotNull())
-    if max_rows <= BROADCAST_LIST_LIMIT:
-        values = F.broadcast(values)
     return df.join(values, df[column] == values["_value"], "left_semi")

@@ -51,3 +51,25 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs, hpath = file_system(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, taking the place of a file of that name."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    fs, from_path = file_system(spark, source)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(from_path), fs.makeQualified(hadoop_path(spark, target)), options)
+
+
+def move_into(spark: SparkSession, fs, path, folder: str) -> None:
+    """Move a file or folder of ``fs`` into ``folder``, which may lie on another file system."""
+    target_fs, target = file_system(spark, folder)
+    target_fs.mkdirs(target)
+    moved = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        fs, path, target_fs, target, True, spark.sparkContext._jsc.hadoopConfiguration())
+    if not moved:
+        raise RuntimeError(f"could not move {path} to {folder}")

@@ -6,13 +6,14 @@ written by one task as one file. Writing happens in two steps:
 1. *Stage*: the lines are computed and written to a staging folder that
    this run creates. Any failure in the analysis happens here, before the
    report folder is touched, so the earlier report stays in place.
-2. *Publish*: the staged lines are copied into the report folder with
-   Spark's overwrite mode, which replaces the folder's earlier contents
-   (including leftovers of a stopped run). The part file is renamed to the
-   stable name and the writer's marker and checksum files are removed.
+2. *Publish*: the staged lines are written to one file beside the report
+   folder, which then takes the stable name in a single rename that replaces
+   the earlier file. A failure up to there leaves the earlier report as it was.
+   Whatever else lies in the folder, such as reports of other names or part
+   files of a stopped run, is moved to the shared folder, not deleted.
 
-Readers never see a partial report file: the part file appears complete
-when the copy job commits, and the rename is atomic.
+Readers see the old report or the new one, never a partial one, wherever
+the file system replaces a file in one step, as HDFS and local disks do.
 
 Table lines are comma-separated: NULL is an empty field and a value holding
 a comma, a double quote or a line break is enclosed in double quotes with
@@ -22,10 +23,19 @@ NULL gives an empty line and no row gives an empty file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.files import file_system, hadoop_path, is_checksummed, remove_own_path
+from crashlens.files import (
+    child_names,
+    file_system,
+    is_checksummed,
+    move_into,
+    remove_own_path,
+    replace_file,
+)
 from crashlens.functions.columns import csv_field
 from crashlens.session import fresh_dir
 
@@ -63,26 +73,41 @@ def _stage_lines(lines: DataFrame, n_keys: int, staging: str) -> None:
 
 def _publish(spark: SparkSession, staging: str, folder: str,
              file_name: str) -> str:
-    # Split only at line feeds, so a quoted carriage return inside a value
-    # is copied unchanged.
-    (spark.read.text(staging, lineSep="\n").coalesce(1)
-     .write.mode("overwrite").option("lineSep", "\n").text(folder))
+    folder = folder.rstrip("/")
+    incoming = f"{folder.rpartition('/')[0]}/_incoming-{uuid.uuid4().hex[:12]}"
+    fs, hfolder = file_system(spark, folder)
+    try:
+        # Split only at line feeds, so a quoted carriage return inside a value
+        # is copied unchanged.
+        (spark.read.text(staging, lineSep="\n").coalesce(1)
+         .write.mode("errorifexists").option("lineSep", "\n").text(incoming))
+        parts = [name for name in child_names(spark, incoming) if name.startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file in {incoming}, found {len(parts)}")
+        fs.mkdirs(hfolder)
+        replace_file(spark, f"{incoming}/{parts[0]}", f"{folder}/{file_name}")
+    finally:
+        remove_own_path(spark, incoming)
+    _clear_around(spark, folder, file_name)
+    return f"{folder}/{file_name}"
+
+
+def _clear_around(spark: SparkSession, folder: str, file_name: str) -> None:
+    """Move everything but the report out of its folder, to the shared folder.
+
+    The checksum file that came with the report is this run's own and goes.
+    """
     fs, hfolder = file_system(spark, folder)
-    parts = [s.getPath() for s in fs.listStatus(hfolder)
-             if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
-    target = hadoop_path(spark, folder, file_name)
-    if not fs.rename(parts[0], target):
-        raise RuntimeError(f"could not rename {parts[0]} to {target}")
-    # What remains besides the report came from the copy job just run:
-    # its success marker and checksum files. Checksumming file systems
-    # hide their checksum files from listings, so list the raw one.
+    # Checksumming file systems hide their checksum files from listings.
     raw = fs.getRawFileSystem() if is_checksummed(fs) else fs
+    aside = None
     for status in raw.listStatus(hfolder):
-        if status.getPath().getName() != file_name:
-            raw.delete(status.getPath(), True)
-    return f"{folder.rstrip('/')}/{file_name}"
+        name = status.getPath().getName()
+        if name == f".{file_name}.crc":
+            raw.delete(status.getPath(), False)
+        elif name != file_name:
+            aside = aside or fresh_dir(spark, "replaced-reports")
+            move_into(spark, raw, status.getPath(), aside)
 
 
 def stage_table_report(df: DataFrame, staging: str, header: str | None = None,

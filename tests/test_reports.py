@@ -99,6 +99,18 @@ def test_rewrite_replaces_folder_and_failure_keeps_old(spark, tmp_path):
     assert _text(f"{folder}/second.csv") == "k,rank\nC,1\n"
 
 
+def test_failed_publish_keeps_old_report(spark, tmp_path):
+    folder = str(tmp_path / "rep")
+    first = spark.createDataFrame([("A", 1)], "k string, rank int")
+    reports.write_table_report(first, folder, "first.csv")
+    # A folder in the place of the new file makes the last step fail.
+    os.makedirs(f"{folder}/second.csv/inside")
+    with pytest.raises(Exception):
+        reports.write_table_report(first, folder, "second.csv")
+    assert _text(f"{folder}/first.csv") == "k,rank\nA,1\n"
+    assert sorted(os.listdir(tmp_path)) == ["rep"]
+
+
 def test_missing_feed_stops_before_any_report(spark, sample_dir, tmp_path):
     persons, units, damages = load_feeds(spark, sample_dir)
     with pytest.raises(ValueError):

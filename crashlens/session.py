@@ -42,57 +42,22 @@ def build_session(master: str | None = None, app_name: str = "crashlens",
     return builder.getOrCreate()
 
 
-def sizing_conf(input_bytes: int, total_cores: int,
-                target_partition_bytes: int = 256 * 1024 * 1024,
-                max_shuffle_partitions: int = 50_000) -> dict[str, str]:
-    """Partition settings for a run over ``input_bytes`` of feed files.
-
-    Scan splits of ``target_partition_bytes`` keep each task's input well
-    within executor memory for columnar Parquet. The initial shuffle
-    partition count gives every shuffle (whole-row deduplication moves
-    about the whole input) partitions near that size, and at least two per
-    core. It is capped at ``max_shuffle_partitions``, because shuffle
-    bookkeeping grows with map tasks times reduce partitions; beyond the
-    cap partitions grow and sort-based operators spill. Adaptive execution
-    then merges small partitions (advisory size below) and splits skewed
-    join partitions.
-    """
-    by_size = -(-input_bytes // target_partition_bytes)
-    shuffle_partitions = min(max(2 * total_cores, by_size),
-                             max(max_shuffle_partitions, 2 * total_cores))
-    return {
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum":
-            str(shuffle_partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes":
-            str(target_partition_bytes // 2),
-        # Merge toward the advisory size rather than keeping as many small
-        # partitions as there are cores.
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes":
-            str(target_partition_bytes),
-    }
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and staged tables.
 
     Taken from the session: the SparkContext's checkpoint folder, else the
-    ``spark.checkpoint.dir`` setting. When neither is set, a folder under
-    the session's warehouse location (the catalog's shared storage) becomes
-    the checkpoint folder, never a machine-local temporary folder.
+    ``spark.checkpoint.dir`` setting. It is an error if neither is set: a
+    folder that the executors do not share would lose what they write.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = f"{warehouse.rstrip('/')}/_crashlens_checkpoints"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir().rstrip("/")
+    if not current:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(configured)
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

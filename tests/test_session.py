@@ -1,22 +1,31 @@
-"""Session helpers: partition sizing and the shared folder."""
+"""The shared folder for staged tables."""
 
 from __future__ import annotations
 
-from crashlens.session import fresh_dir, shared_dir, sizing_conf
+import pytest
 
-
-def test_sizing_scales_with_input():
-    small = sizing_conf(10 * 1024 ** 2, total_cores=8)
-    assert small["spark.sql.shuffle.partitions"] == "16"
-    medium = sizing_conf(1024 ** 4, total_cores=800)
-    # 1 TiB in 256 MiB partitions.
-    assert medium["spark.sql.shuffle.partitions"] == "4096"
-    large = sizing_conf(100 * 1024 ** 4, total_cores=8000)
-    assert large["spark.sql.shuffle.partitions"] == "50000"
-    assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
+from crashlens.session import fresh_dir, shared_dir
 
 
 def test_fresh_dirs_live_under_the_shared_folder(spark):
     root = shared_dir(spark)
     a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_an_unset_shared_folder_is_an_error():
+    class Unset:
+        """A session whose context has no checkpoint folder."""
+
+        @property
+        def sparkContext(self):
+            return self
+
+        def getCheckpointDir(self):
+            return None
+
+        def getConf(self):
+            return {}
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(Unset())

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import jobs
 from crashlens.plans.report_job import run_crash_report
+from crashlens.session import build_session
 from crashlens.sources.feeds import (
     read_damages_csv,
     read_persons_csv,
@@ -76,6 +77,9 @@ def read_feeds(spark: SparkSession, args) -> tuple[DataFrame, DataFrame, DataFra
 def run_query(spark: SparkSession, name: str, data_dir: str, out: str,
               file_format: str = "parquet") -> str:
     """Write the result of analysis ``name`` over ``data_dir`` to ``out``."""
+    if name in jobs.TABLE_WRITERS and file_format == "parquet":
+        getattr(jobs, name)(spark, data_dir, out)
+        return out
     result = getattr(jobs, name)(spark, data_dir)
     writer = result.write.mode("errorifexists")
     if file_format == "csv":
@@ -88,7 +92,7 @@ def main(argv: list[str] | None = None,
          spark: SparkSession | None = None) -> list[str]:
     """Run a command; returns the paths written."""
     args = _parser().parse_args(argv)
-    session = spark or SparkSession.builder.appName("crashlens").getOrCreate()
+    session = spark or build_session()
     if args.command == "query":
         return [run_query(session, args.name, args.data_dir, args.out, args.format)]
     if args.shared_dir:

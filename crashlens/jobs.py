@@ -224,17 +224,29 @@ def severe_damage_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
                                           _damages(spark, data_dir))
 
 
+def alcohol_result_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person rows per alcohol test result and injury severity."""
+    return analyses.alcohol_result_by_severity(_persons(spark, data_dir))
+
+
 # ---------------------------------------------------------- data quality
+def death_count_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units with more killed persons than counted deaths."""
+    return quality.death_count_conflicts(_persons(spark, data_dir),
+                                         _units(spark, data_dir))
+
+
 def unmatched_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person rows pointing at no unit of their crash."""
     return quality.unmatched_persons(_persons(spark, data_dir),
                                      _units(spark, data_dir))
 
 
-def damage_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def damage_key_quarantine(spark: SparkSession, data_dir: str,
+                          path: str | None = None) -> DataFrame:
     """Split damages rows into accepted and quarantine tables (one pass);
     returns the quarantine table as written."""
-    root = fresh_dir(spark, "damage-keys")
+    root = path or fresh_dir(spark, "damage-keys")
     _, quarantine = quality.write_damage_split(_damages(spark, data_dir), root)
     return spark.read.parquet(quarantine).select(
         "crash_id", "damaged_property", "reason")
@@ -270,25 +282,33 @@ def person_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.person_key_conflicts(_persons(spark, data_dir))
 
 
-def _staged_distinct(spark, data_dir, name):
+# Jobs whose result is a written table; a third argument names its folder.
+TABLE_WRITERS = ("damage_key_quarantine", "distinct_persons", "distinct_units",
+                 "distinct_damages")
+
+
+def _staged_distinct(spark, data_dir, name, path):
     path = quality.write_distinct(load_table(spark, data_dir, name),
-                                  fresh_dir(spark, f"distinct-{name}"))
+                                  path or fresh_dir(spark, f"distinct-{name}"))
     return spark.read.parquet(path)
 
 
-def distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_persons(spark: SparkSession, data_dir: str,
+                     path: str | None = None) -> DataFrame:
     """Persons without exact repeats, written as a staged table."""
-    return _staged_distinct(spark, data_dir, "persons")
+    return _staged_distinct(spark, data_dir, "persons", path)
 
 
-def distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_units(spark: SparkSession, data_dir: str,
+                     path: str | None = None) -> DataFrame:
     """Units without exact repeats, written as a staged table."""
-    return _staged_distinct(spark, data_dir, "units")
+    return _staged_distinct(spark, data_dir, "units", path)
 
 
-def distinct_damages(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_damages(spark: SparkSession, data_dir: str,
+                     path: str | None = None) -> DataFrame:
     """Damages without exact repeats, written as a staged table."""
-    return _staged_distinct(spark, data_dir, "damages")
+    return _staged_distinct(spark, data_dir, "damages", path)
 
 
 # ---------------------------------------------------------- approximations

@@ -30,7 +30,7 @@ MOTORCYCLE_STYLES = ("MOTORCYCLE", "POLICE MOTORCYCLE")
 PEDALCYCLIST = "PEDALCYCLIST"
 
 # A crash number read from text: optional sign, then decimal digits.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -106,8 +106,8 @@ def crash_key_reason(text: str | Column) -> Column:
 
 
 # Time of death as text: 24-hour "HH:MM", or 12-hour "hmmAM"/"hhmmPM".
-_CLOCK_24H = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
-_CLOCK_12H = r"^(1[0-2]|[1-9])[0-5][0-9](AM|PM)$"
+_CLOCK_24H = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
+_CLOCK_12H = r"^(1[0-2]|[1-9])[0-5][0-9](AM|PM)\z"
 
 
 def death_hour(text: str | Column = "prsn_death_time") -> Column:

@@ -24,7 +24,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, field in enumerate(df.schema.fields):
         c = F.col(f"`{field.name}`")
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"_null{i}"))
+        aggs.append((F.count(F.lit(1)) - F.count(c)).alias(f"_null{i}"))
         if isinstance(field.dataType, T.StringType):
             aggs.append(F.count(F.when(c == PLACEHOLDER, 1)).alias(f"_na{i}"))
         else:

@@ -489,11 +489,8 @@ def _speeding_pairs(persons, units, colours, states, pairs):
         pairs = person_units(persons, units)
     kept = pairs.filter(contains_any(FACTOR_COLUMNS, SPEED)
                         & is_licensed("drvr_lic_type_id"))
-    # Both lists are top-N results, so their size is bounded by N.
-    kept = keep_top_values(kept, "veh_color_id", top_colours(units, colours),
-                           max_rows=colours)
-    return keep_top_values(kept, "veh_lic_state_id", top_states(units, states),
-                           max_rows=states)
+    kept = keep_top_values(kept, "veh_color_id", top_colours(units, colours))
+    return keep_top_values(kept, "veh_lic_state_id", top_states(units, states))
 
 
 def speeding_make_counts(persons: DataFrame, units: DataFrame,
@@ -702,3 +699,15 @@ WHERE u.veh_body_styl_id IN ('MOTORCYCLE', 'POLICE MOTORCYCLE')
    OR u.unit_desc_id = 'PEDALCYCLIST'
 GROUP BY p.prsn_helmet_id
 """
+
+
+def alcohol_result_by_severity(persons: DataFrame) -> DataFrame:
+    """Person rows per alcohol test result and injury severity, NULLs included."""
+    return (persons.groupBy("prsn_alc_rslt_id", "prsn_injry_sev_id")
+            .agg(F.count(F.lit(1)).alias("person_rows")))
+
+
+ALCOHOL_RESULT_BY_SEVERITY_SQL = """
+SELECT prsn_alc_rslt_id, prsn_injry_sev_id, count(*) AS person_rows
+FROM persons GROUP BY ALL
+"""

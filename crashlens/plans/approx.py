@@ -20,8 +20,12 @@ LG_K = 14
 
 
 def approx_distinct(column: str, lg_k: int = LG_K) -> Column:
-    """Estimated distinct non-NULL values of ``column``, as a double."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+    """Estimated distinct non-NULL values of ``column``, as a double.
+
+    The sketch skips empty text, so every value gets a character in front.
+    """
+    value = F.concat(F.lit("="), F.col(column).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
 def approx_female_crashes_by_state(persons: DataFrame) -> DataFrame:

@@ -185,3 +185,31 @@ def write_distinct(df: DataFrame, path: str) -> str:
 DISTINCT_PERSONS_SQL = "SELECT DISTINCT * FROM persons"
 DISTINCT_UNITS_SQL = "SELECT DISTINCT * FROM units"
 DISTINCT_DAMAGES_SQL = "SELECT DISTINCT * FROM damages"
+
+
+def death_count_conflicts(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Units whose persons list more killed people than the unit counts deaths.
+
+    Persons are told apart by their number, so repeated and corrected rows
+    count once. ``deaths`` is the largest count among the unit's rows, NULL if
+    there is none. More deaths than killed persons is no conflict, since the
+    persons feed lists only primary persons.
+    """
+    killed = (persons.filter(F.col("prsn_injry_sev_id") == "KILLED")
+              .groupBy("crash_id", "unit_nbr")
+              .agg(F.countDistinct("prsn_nbr").alias("killed"))
+              .filter(F.col("killed") > 0))
+    deaths = units.groupBy("crash_id", "unit_nbr").agg(F.max("death_cnt").alias("deaths"))
+    return (killed.join(deaths, ["crash_id", "unit_nbr"], "left")
+            .filter(F.col("deaths").isNull() | (F.col("deaths") < F.col("killed")))
+            .select("crash_id", "unit_nbr", "killed", "deaths"))
+
+
+DEATH_COUNT_CONFLICTS_SQL = """
+SELECT k.crash_id, k.unit_nbr, k.killed, d.deaths
+FROM (SELECT crash_id, unit_nbr, count(DISTINCT prsn_nbr) AS killed FROM persons
+      WHERE prsn_injry_sev_id = 'KILLED' GROUP BY ALL) k
+LEFT JOIN (SELECT crash_id, unit_nbr, max(death_cnt) AS deaths FROM units GROUP BY ALL) d
+  ON k.crash_id = d.crash_id AND k.unit_nbr = d.unit_nbr
+WHERE k.killed > 0 AND (d.deaths IS NULL OR d.deaths < k.killed)
+"""

@@ -72,6 +72,7 @@ def stage_distinct_units(units: DataFrame, path: str, table_name: str,
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (dedup(units).select("crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS)
+     .repartition(buckets, "crash_id", "unit_nbr")  # one file for each bucket
      .write.mode("errorifexists")
      .bucketBy(buckets, "crash_id", "unit_nbr")
      .sortBy("crash_id", "unit_nbr")

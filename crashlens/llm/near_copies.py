@@ -12,12 +12,12 @@ How it works, from the whole corpus to the few documents that matter:
    documents differ in few n-grams, so a document with too many n-grams of its
    own has no partner. Most documents end here.
 2. Documents with the same set become one class, represented by its smallest key.
-3. Representatives with the same leading n-gram, under each of three orders,
+3. Representatives with the same leading n-gram, under each of four orders,
    meet in one task and are joined over a prefix tree. Popular leading n-grams
    are dealt out over many trees; their smallest key sits in all of them and
    holds the parts together. A second pass seats the documents that are still
    apart with all others of the same leading n-gram.
-4. What three leading n-grams may miss is found exactly: representatives of
+4. What four leading n-grams may miss is found exactly: representatives of
    different groups that share one of their first n-grams, rarest first, are
    compared. Any linked pair shares one.
 """
@@ -44,7 +44,8 @@ from crashlens.llm.words import mix, shingle_sets, slices, split_words
 REGION_EIGHTHS = 3
 #: Sets that one prefix tree joins at a time.
 TREE_SETS = 512
-SEEDS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93))
+SEEDS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93),
+         np.uint64(0xA0761D6478BD642F))
 SKETCH_SLOTS = 1 << 20
 
 _PROFILE = ("part int, id long, n long, fp long, shared long, region long, "

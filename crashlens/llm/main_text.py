@@ -158,13 +158,13 @@ def learn_weights(pages: DataFrame, key: str = "page_id", page: str = "html", mo
     """Weights of words, by where they stand, and of a tag.
 
     Learnt from at most ``most`` pages, chosen by a hash of the key. Words count
-    as content until labelled pages tell otherwise.
+    as content, and those of links do not, until labelled pages tell otherwise.
     """
     chosen = pages.select(F.col(key).alias("key")).orderBy(F.xxhash64("key"), "key").limit(most)
     sample = pages.select(F.col(key).alias("key"), F.col(page).alias("page")).join(
         F.broadcast(chosen.distinct()), "key", "left_semi")
     outside, inside = add_vectors(sample, _tallies, 10).reshape(2, 5)
-    weights = np.clip(np.log((inside + 10) / (outside + 2)), -3, 3)
+    weights = np.clip(np.log((inside + [1, 10, 10, 10, 10]) / (outside + [4, 2, 2, 2, 2])), -3, 3)
     # Tags cost the more, the fewer words stand between them in articles.
     weights[TAG] = -min(0.5, (inside[TAG] + 1) / (inside[:TAG].sum() + 10))
     return weights

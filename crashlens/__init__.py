@@ -17,7 +17,7 @@ Subpackages:
 - ``streaming`` incremental versions of the counts and ingests
 - ``jobs``      one entry point per analysis taking ``(spark, data_dir)``
 - ``cli``       command line for the daily report
-- ``session``   recommended settings, partition sizing, the shared folder
+- ``session``   recommended settings, the shared folder
 - ``files``     small Hadoop file-system helpers for report folders
 """
 

@@ -105,6 +105,16 @@ def crash_key_reason(text: str | Column) -> Column:
             .when(crash_key(c).isNull(), F.lit("not a number")))
 
 
+# A place such as "FENCE AT 12 ELM ST": a house number, then the street.
+_STREET = r"(?s) AT [0-9]+ (.*[^ ].*)"
+
+
+def street(text: str | Column = "damaged_property") -> Column:
+    """The street that a damaged-property text names, without outer spaces;
+    NULL if it names none."""
+    return F.nullif(F.trim(F.regexp_extract(_col(text), _STREET, 1)), F.lit(""))
+
+
 # Time of death as text: 24-hour "HH:MM", or 12-hour "hmmAM"/"hhmmPM".
 _CLOCK_24H = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 _CLOCK_12H = r"^(1[0-2]|[1-9])[0-5][0-9](AM|PM)\z"

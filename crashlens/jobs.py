@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import relations
-from crashlens.plans import analyses, approx, quality, report_job
+from crashlens.plans import analyses, approx, crashes, quality, report_job
 from crashlens.session import fresh_dir
 from crashlens.sinks import reports
 from crashlens.sources.feeds import load_feeds, load_table
@@ -229,6 +229,32 @@ def alcohol_result_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.alcohol_result_by_severity(_persons(spark, data_dir))
 
 
+# --------------------------------------------------------------- crashes
+def crash_facts(spark: SparkSession, data_dir: str,
+                path: str | None = None) -> DataFrame:
+    """The crash table from all three feeds, written as a table."""
+    persons, units, damages = load_feeds(spark, data_dir)
+    return spark.read.parquet(crashes.write_crash_facts(
+        persons, units, damages, path or fresh_dir(spark, "crash-facts")))
+
+
+def crashes_by_street(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes and fatal crashes per street named in the damages feed."""
+    return crashes.crashes_by_street(_units(spark, data_dir),
+                                     _damages(spark, data_dir))
+
+
+def factor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributing factors named together in one crash, with their lift."""
+    return crashes.factor_pairs(_units(spark, data_dir))
+
+
+def death_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted odds ratios of death for five traits of person-unit pairs."""
+    return crashes.death_odds(_persons(spark, data_dir),
+                              _units(spark, data_dir))
+
+
 # ---------------------------------------------------------- data quality
 def death_count_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units with more killed persons than counted deaths."""
@@ -284,7 +310,7 @@ def person_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Jobs whose result is a written table; a third argument names its folder.
 TABLE_WRITERS = ("damage_key_quarantine", "distinct_persons", "distinct_units",
-                 "distinct_damages")
+                 "distinct_damages", "crash_facts")
 
 
 def _staged_distinct(spark, data_dir, name, path):

@@ -9,7 +9,7 @@ analyses accept any DataFrame with the feed columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from crashlens.sources.schemas import PERSONS_SCHEMA, UNITS_SCHEMA
 
@@ -31,7 +31,8 @@ CSV_READ_OPTIONS = {
 }
 
 
-def _reader(spark: SparkSession, multi_line: bool):
+def csv_reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader:
+    """A reader with the feeds' CSV rules."""
     reader = spark.read.format("csv")
     for key, value in CSV_READ_OPTIONS.items():
         reader = reader.option(key, value)
@@ -46,7 +47,7 @@ def read_persons_csv(spark: SparkSession, path: str,
 
     Set ``multi_line`` when quoted values may hold line breaks.
     """
-    return _reader(spark, multi_line).schema(PERSONS_SCHEMA).load(path)
+    return csv_reader(spark, multi_line).schema(PERSONS_SCHEMA).load(path)
 
 
 def read_units_csv(spark: SparkSession, path: str,
@@ -55,7 +56,7 @@ def read_units_csv(spark: SparkSession, path: str,
 
     Set ``multi_line`` when quoted values may hold line breaks.
     """
-    return _reader(spark, multi_line).schema(UNITS_SCHEMA).load(path)
+    return csv_reader(spark, multi_line).schema(UNITS_SCHEMA).load(path)
 
 
 def read_damages_csv(spark: SparkSession, path: str,
@@ -66,7 +67,7 @@ def read_damages_csv(spark: SparkSession, path: str,
     zeros. Column names are lower-cased so that the analyses find them.
     Set ``multi_line`` when quoted values may hold line breaks.
     """
-    df = _reader(spark, multi_line).option("inferSchema", "false").load(path)
+    df = csv_reader(spark, multi_line).option("inferSchema", "false").load(path)
     return df.toDF(*[c.lower() for c in df.columns])
 
 

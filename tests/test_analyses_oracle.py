@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import analyses
+from crashlens.plans import analyses, crashes
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -45,6 +45,9 @@ CASES = [
     ("fatality_rate_by_restraint", analyses.FATALITY_RATE_BY_RESTRAINT_SQL),
     ("hit_and_run_by_state", analyses.HIT_AND_RUN_BY_STATE_SQL),
     ("helmet_use_of_killed_riders", analyses.HELMET_USE_OF_KILLED_RIDERS_SQL),
+    ("crash_facts", crashes.CRASH_FACTS_SQL),
+    ("crashes_by_street", crashes.CRASHES_BY_STREET_SQL),
+    ("factor_pairs", crashes.FACTOR_PAIRS_SQL),
 ]
 
 

@@ -19,7 +19,7 @@ from crashlens.llm.decontamination import find_overlaps
 from crashlens.llm.elias_fano import EliasFano
 from crashlens.llm.fm_index import FMIndex
 from crashlens.llm.language_model import score_documents
-from crashlens.llm.licenses import scan_licenses
+from crashlens.llm.licenses import HEADERS, license_texts, scan_licenses
 from crashlens.llm.main_text import extract_main_text, learn_weights, main_text
 from crashlens.llm.mixing import deal_out, mix_sources, plan_mix
 from crashlens.llm.near_copies import near_copy_groups
@@ -275,6 +275,29 @@ def test_licenses_come_from_notices_and_directories(spark):
     assert scan_licenses(table.limit(0)).count() == 0
 
 
+def test_licenses_come_from_full_texts_and_headers(spark):
+    full, headers = dict(license_texts()), dict(HEADERS)
+    words = [f"word{n}" for n in range(400)]
+    files = [(f"prose/{n}.txt", " ".join(random.Random(n).choices(words, k=60))) for n in range(60)]
+    want = {}
+    for name, text in full.items():  # without their titles, as many projects have them
+        body = text.split("\n\n", 2)[-1]
+        files += [(f"{name}/COPYING", f"Copyright (c) 2020 Some Body\n\n{body}"), (f"{name}/src/a.c", "int x;")]
+        want |= {f"{name}/COPYING": (name, "notice"), f"{name}/src/a.c": (name, "directory")}
+    for name in ("Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"):
+        lines = re.sub(r"(.{50}\S*)\s", r"\1\n# ", headers[name].replace("\n", " "))
+        files.append((f"code/{name}.py", f"#!/bin/python\n# Reads the colours of a picture.\n#\n# {lines}\n\nx = 1\n"))
+        want[f"code/{name}.py"] = (name, "notice")
+    files += [("code/bsd.c", f"/*\n{full['BSD-3-Clause']}*/\nint x;"), ("code/tag.c", "// SPDX-License-Identifier: MIT\nint x;"),
+              ("short/LICENSE", "MIT License"), ("code/none.c", "/* Reads a picture. */\nint x;")]
+    want |= {"code/bsd.c": ("BSD-3-Clause", "notice"), "code/tag.c": ("MIT", "notice"), "short/LICENSE": ("MIT", "notice"),
+             "code/none.c": (None, "none")}
+    found = {row["path"]: (row["license"], row["origin"])
+             for row in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {path: found[path] for path in want} == want
+    assert all(found[f"prose/{n}.txt"] == (None, "none") for n in range(60))
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 
 HIDDEN, WINDOW = 32, 16
+#: Parts of a stream that training reads side by side.
+LANES = 64
 #: Frequent words in one output class.
 CLASS_WORDS = 32
 #: Symbol 0 ends a document and begins the next.
@@ -124,15 +126,15 @@ class GatedModel:
                 gradient.parts["word_bias"][words] += wrong.sum(axis=0)
         return out, slope
 
-    def train(self, stream: np.ndarray, steps: int, lanes: int = 64, rate: float = 0.01) -> None:
-        """Adam over ``steps`` windows of a stream of documents, each ended by ``END``."""
-        length = max(1, len(stream) // lanes)
+    def train(self, stream: np.ndarray, steps: int, lanes: int = LANES, rate: float = 0.01, begin: int = 0) -> None:
+        """Adam over ``steps`` windows of a stream of documents, each ended by ``END``, from window ``begin`` on."""
+        length = max(1, -(-len(stream) // lanes))
         grid = np.resize(stream, (lanes, length))
         state = np.zeros((lanes, HIDDEN), dtype=np.float32)
         before = np.full(lanes, END)
         mean, square = np.zeros_like(self.flat), np.zeros_like(self.flat)
         for turn in range(1, steps + 1):
-            at = (np.arange(WINDOW) + (turn - 1) * WINDOW) % length
+            at = (np.arange(WINDOW) + (begin + turn - 1) * WINDOW) % length
             targets = grid[:, at].T
             saved, states = [], []
             for row in targets:

@@ -14,6 +14,7 @@ distinct words travel to be counted, and their counts travel back.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.columns import crc_bucket
 from crashlens.llm.components import staged
 from crashlens.llm.exchange import add_vectors, range_count, range_cuts, text_batches
-from crashlens.llm.gru import GatedModel, Layout
+from crashlens.llm.gru import LANES, WINDOW, GatedModel, Layout
 from crashlens.llm.words import split_words
 
 #: A word is frequent when it makes up at least this part of the training tokens.
@@ -32,10 +33,11 @@ FREQUENT = 1 / 10_000
 GROUPS = 64
 #: Count given to a word beyond its occurrences.
 EXTRA = 0.1
-#: The recurrent weights learn from one in so many training documents, in
-#: shards of about ``SHARD_WORDS`` words; each shard takes ``STEPS`` steps in
-#: each of ``ROUNDS`` rounds, after which the shards' weights are averaged.
-SAMPLE, SHARD_WORDS, STEPS, ROUNDS = 8, 2_000_000, 300, 3
+#: The recurrent weights learn from all training documents, in shards of about
+#: ``SHARD_WORDS`` words. After each of ``ROUNDS`` rounds the shards' weights are
+#: averaged. A round takes ``STEPS`` steps, or more if the rounds together would
+#: not read the whole shard otherwise.
+SHARD_WORDS, STEPS, ROUNDS = 2_000_000, 300, 3
 
 
 def _groups(data: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -153,8 +155,8 @@ class Vocabulary:
         return np.log10((counts + EXTRA) / (self.tokens + EXTRA * (self.types + 1)))
 
 
-def _sample_streams(batches: Iterator[pa.RecordBatch], vocabulary, shards: int) -> Iterator[pa.RecordBatch]:
-    """The training sample of each batch as one stream of symbols."""
+def _streams(batches: Iterator[pa.RecordBatch], vocabulary, shards: int) -> Iterator[pa.RecordBatch]:
+    """The training documents of each batch as one stream of symbols."""
     for batch in batches:
         for row in batch.to_pylist():
             count = np.frombuffer(row["counts"], "<i4")
@@ -162,7 +164,6 @@ def _sample_streams(batches: Iterator[pa.RecordBatch], vocabulary, shards: int)
             text = symbols[np.frombuffer(row["words"], "<u4")]
             first = np.concatenate([[0], np.cumsum(count)])
             mine = np.flatnonzero(~np.array(row["held"], dtype=bool))
-            mine = mine[(mine + row["batch"]) % SAMPLE == 0]
             stream = [np.append(text[first[k] : first[k + 1]], 0) for k in mine]
             if stream:
                 yield pa.RecordBatch.from_pydict({
@@ -170,6 +171,21 @@ def _sample_streams(batches: Iterator[pa.RecordBatch], vocabulary, shards: int)
                     "batch": [row["batch"]], "stream": [np.concatenate(stream).astype("<u2").tobytes()]})
 
 
+def _join_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One stream for each shard; its rows come one after another."""
+    rows = (row for batch in batches for row in zip(batch.column("shard").to_pylist(),
+                                                    batch.column("stream").to_pylist(), strict=True))
+    for shard, parts in groupby(rows, key=lambda row: row[0]):
+        yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()),
+                                          "stream": [b"".join(stream for _, stream in parts)]})
+
+
+def _learn_round(model: GatedModel, stream: np.ndarray, turn: int) -> None:
+    """The part of a shard's training that belongs to round ``turn``."""
+    steps = max(STEPS, -(-len(stream) // (LANES * WINDOW * ROUNDS)) + 1)
+    model.train(stream, steps, rate=0.01 / (1 + turn), begin=turn * steps)
+
+
 def _train(streams: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Recurrent weights learnt in parallel shards and averaged after each round."""
     spark = streams.sparkSession
@@ -179,18 +195,12 @@ def _train(streams: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         now = spark.sparkContext.broadcast(flat)
 
         def learn(batches: Iterator[pa.RecordBatch], now=now, turn=turn) -> Iterator[np.ndarray]:
-            shards: dict[int, list[bytes]] = {}
-            for batch in batches:
-                for shard, stream in zip(batch.column("shard").to_pylist(), batch.column("stream").to_pylist(),
-                                         strict=True):
-                    shards.setdefault(shard, []).append(stream)
-            for parts in shards.values():
-                stream = np.frombuffer(b"".join(parts), "<u2").astype(np.int64)
+            for stream in (value for batch in batches for value in batch.column("stream")):
                 model = GatedModel(words.value.layout, now.value.copy())
-                model.train(np.roll(stream, -turn * len(stream) // ROUNDS), STEPS, rate=0.01 / (1 + turn))
+                _learn_round(model, np.frombuffer(stream.as_buffer(), "<u2").astype(np.int64), turn)
                 yield np.append(model.flat, 1).astype(np.float64)
 
-        total = add_vectors(streams.repartition("shard").sortWithinPartitions("shard", "batch"), learn, len(flat) + 1)
+        total = add_vectors(streams, learn, len(flat) + 1)
         if total[-1]:
             flat = (total[:-1] / total[-1]).astype(np.float32)
     return flat
@@ -229,9 +239,11 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     frequent = tallies.select("top").mapInArrow(lambda rows: _frequent(rows, least), "word long, count long, kind long")
     vocabulary = Vocabulary([tuple(row) for row in frequent.collect()], mass, tokens, trained, types)
     shared = spark.sparkContext.broadcast(vocabulary)
-    shards = 1 + int(tokens // (SAMPLE * SHARD_WORDS))
+    shards = 1 + int(tokens // SHARD_WORDS)
     streams = staged(spark, batches.mapInArrow(
-        lambda rows: _sample_streams(rows, shared.value, shards), "shard int, batch long, stream binary"), "streams")
+        lambda rows: _streams(rows, shared.value, shards), "shard int, batch long, stream binary")
+        .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "batch")
+        .mapInArrow(_join_streams, "shard int, stream binary"), "streams")
     weights = spark.sparkContext.broadcast(_train(streams, vocabulary))
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,8 @@ from crashlens.llm.conversations import render_conversations
 from crashlens.llm.decontamination import find_overlaps
 from crashlens.llm.elias_fano import EliasFano
 from crashlens.llm.fm_index import FMIndex
+from crashlens.llm import language_model
+from crashlens.llm.gru import GatedModel, Layout
 from crashlens.llm.language_model import score_documents
 from crashlens.llm.licenses import HEADERS, license_texts, scan_licenses
 from crashlens.llm.main_text import extract_main_text, learn_weights, main_text
@@ -191,6 +193,26 @@ def test_language_model(spark, docs, nothing):
     assert len(rows) == len(tokens) and score_documents(nothing).count() == 0
 
 
+def test_language_model_reads_all_training_words(monkeypatch):
+    n = 40
+    vocabulary = language_model.Vocabulary([], np.zeros(language_model.GROUPS), n, n, 1)
+    batch = pa.RecordBatch.from_pylist([{
+        "batch": 0, "held": [k % 10 == 0 for k in range(n)], "counts": np.ones(n, "<i4").tobytes(),
+        "hashes": np.ones(1, np.uint64).tobytes(), "kinds": bytes(1), "words": np.zeros(n, "<u4").tobytes()}])
+    streams = [np.frombuffer(row["stream"], "<u2") for part in language_model._streams(iter([batch]), vocabulary, 1)
+               for row in part.to_pylist()]
+    assert (np.concatenate(streams) == 0).sum() == 36
+
+    monkeypatch.setattr(language_model, "STEPS", 1)
+    size, read, learn = 9001, set(), GatedModel.log_prob
+    monkeypatch.setattr(GatedModel, "log_prob", lambda self, states, targets, gradient: read.update(
+        targets.tolist()) or learn(self, states, targets, gradient))
+    model = GatedModel.start(Layout(size, 1), np.full(size + 2, 1 / (size + 2)))
+    for turn in range(language_model.ROUNDS):
+        language_model._learn_round(model, np.arange(1, size + 1), turn)
+    assert read >= set(range(1, size + 1))
+
+
 def test_quality_on_held_out_labels(spark, nothing):
     rng = random.Random(6)
     rows = []

@@ -2,7 +2,7 @@
 
 A page is read as a series of text blocks with the tags between them. Blocks
 in elements that name themselves menus, adverts, comments and the like are
-left out. Of the others, the best-scoring run of neighbouring blocks is the
+left out, unless such an element wraps the page's content. Of the others, the best-scoring run of neighbouring blocks is the
 main text: each word adds a weight that depends on what it stands in, each tag
 takes some away, and one pass finds the run with the largest sum.
 
@@ -37,12 +37,16 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)>""", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Names that sites give to what is no part of the article.
-_ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu\w*|breadcrumbs?|masthead|footer|sidebar"
-    r"|complementary|contentinfo|widgets?|cookies?|consent|gdpr|notices?|alert|newsletter|subscri\w+|signup|popup"
-    r"|modal|dialog|share|sharing|social|related|recommend\w*|comments?|disqus\w*|repl(?:y|ies)|respond|login|search"
-    r"|pagination|pager|toolbar)(?:$|[\s_-])", re.I)
-_ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
+_TALK = r"comments?|disqus\w*|repl(?:y|ies)|respond"
+_LISTED = (r"ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu\w*|breadcrumbs?|masthead|footer|sidebar"
+           r"|complementary|contentinfo|widgets?|cookies?|consent|gdpr|notices?|alert|newsletter|subscri\w+|signup|popup"
+           r"|modal|dialog|share|sharing|social|related|recommend\w*|login|search|pagination|pager|toolbar|" + _TALK)
+#: Words that leave the meaning of such a name as it is.
+_PLAIN = (r"area|articles?|bar|block|bottom|box|buttons?|container|form|icons?|inner|items?|left|links?|list|outer|posts?"
+          r"|primary|right|secondary|section|site|stories|text|top|wrap|wrapper|\d+(?:x\d+)?")
+_ASIDE_NAME = re.compile(rf"(?:(?:{_PLAIN})[_-]+)*(?:{_LISTED})(?:[_-]+(?:{_LISTED}|{_PLAIN}))*", re.I)
+_TALK_NAME = re.compile(rf"(?:(?:{_PLAIN})[_-]+)*(?:{_TALK})(?:[_-]+(?:{_LISTED}|{_PLAIN}))*", re.I)
+_ASIDE_TAGS = {"nav", "footer", "aside", "button", "dialog", "menu"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
            "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -64,18 +68,45 @@ class Block:
     article: bool
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
+#: Whether an element is set aside: not, unless it wraps the content, or always.
+KEPT, LIKELY, ASIDE = range(3)
+
+
+def _aside(name: str, attributes: str, in_article: bool) -> int:
     if name in _ASIDE_TAGS or (name == "header" and not in_article):
-        return True
-    if name in _ARTICLE or name in ("html", "body") or "=" not in attributes:
-        return False
-    return any(_ASIDE_NAME.search(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(attributes))
+        return ASIDE
+    if name in _ARTICLE or name in ("html", "body"):
+        return KEPT
+    heading = len(name) == 2 and name[0] == "h" and name[1].isdigit()
+    names = [part for m in _ATTRIBUTE.finditer(attributes) if not (heading and m[1].lower() == "id")
+             for part in (m[2] or m[3] or m[4] or "").split()] if "=" in attributes else []
+    if any(map(_TALK_NAME.fullmatch, names)):
+        return ASIDE
+    return LIKELY if name == "form" or any(map(_ASIDE_NAME.fullmatch, names)) else KEPT
+
+
+def _set_aside(blocks: list[Block], likely: list[tuple[int, ...]]) -> None:
+    """Set the blocks in ``likely`` elements aside, but for elements with most words of the page or its articles."""
+    if not any(likely):
+        return
+    total, inside = [0, 0], {}
+    for block, elements in zip(blocks, likely, strict=True):
+        if not block.aside:
+            for side in range(1 + block.article):
+                total[side] += sum(block.words)
+                for element in elements:
+                    inside.setdefault(element, [0, 0])[side] += sum(block.words)
+    wrappers = {element for element, words in inside.items() if any(2 * n > of for n, of in zip(words, total, strict=True))}
+    for block, elements in zip(blocks, likely, strict=True):
+        block.aside = block.aside or not wrappers.issuperset(elements)
 
 
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page, in order; broken markup is read as browsers do, by the tags that fit."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool]] = []  # with whether the element is set aside
+    open_tags: list[tuple[str, int]] = []  # with whether the element is set aside
+    likely: list[tuple[int, ...]] = []  # for each block, the elements around it that may be set aside
+    around: list[int] = []
     asides = articles = links = headings = paragraphs = tags = at = 0
     pieces: list[str] = []
     words = [0, 0, 0, 0]
@@ -85,6 +116,7 @@ def read_blocks(page: str) -> list[Block]:
         text = _SPACE.sub(" ", html.unescape("".join(pieces))).strip()
         if text:
             blocks.append(Block(text, words, tags, asides > 0, articles > 0))
+            likely.append(tuple(around))
             tags = 0
         pieces, words = [], [0, 0, 0, 0]
 
@@ -94,9 +126,11 @@ def read_blocks(page: str) -> list[Block]:
             place = LINK if links else HEADING if headings else PARAGRAPH if paragraphs else OTHER
             words[place] += len(text.split())
 
-    def shift(name: str, aside: bool, by: int) -> None:
+    def shift(name: str, aside: int, by: int) -> None:
         nonlocal asides, articles, links, headings, paragraphs
-        asides += by * aside
+        asides += by * (aside == ASIDE)
+        if aside == LIKELY:
+            around.append(at) if by > 0 else around.pop()
         articles += by * (name in _ARTICLE)
         links += by * (name == "a")
         headings += by * (len(name) == 2 and name[0] == "h" and name[1].isdigit())
@@ -126,11 +160,12 @@ def read_blocks(page: str) -> list[Block]:
                 place = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == "p"), None)
                 if place is not None:
                     pop_to(place)
-            aside = _is_aside(name, match[4], articles > 0)
+            aside = _aside(name, match[4], articles > 0)
             open_tags.append((name, aside))
             shift(name, aside, 1)
     add(page[at:])
     close()
+    _set_aside(blocks, likely)
     return blocks
 
 

@@ -273,6 +273,19 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0), learn_weights(pages.limit(0)), "main").count() == 0
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="layout has-sidebar">', "</div>"), ('<div class="site no-sidebar">', "</div>"),
+    ('<div class="widget">', "</div>"), ('<form action="/">', "</form>")])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_of_wrapped_pages(start, end, tag):
+    parts = ["Earlier studies", "Some words on what others found before. " * 4, "Last words of the page. " * 4]
+    page = (f'<body>{start}<nav><a href="/">Home</a></nav><{tag}><h2 id="related">{parts[0]}</h2>'
+            f'<section id="related-work"><p>{parts[1]}</p></section><section id="social-history"><p>{parts[2]}</p></section>'
+            f'</{tag}><div class="related-posts"><p>Read this too</p></div><div id="comments"><p>{"Nice post! " * 90}</p></div>'
+            f"{end}</body>")
+    assert main_text(page, np.array([-1, 1, 1, 1, -0.1])).split("\n\n") == [part.strip() for part in parts]
+
+
 def test_conversations_keep_the_longest(spark):
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (2, 1, "assistant", "hello"),
              (3, 0, "user", "hi"), (3, 1, "assistant", "hello"), (4, 0, "user", None), (5, 0, "user", ""),

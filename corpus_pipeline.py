@@ -32,9 +32,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    heads = near_copy_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(heads.hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near copies: the one with the smallest id; null ids come last.
+
+    Rows are told apart by id and text together, as ids may be missing or repeated.
+    """
+    key = free_name(docs.columns, "row_key")
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    heads = near_copy_groups(rows, key).join(rows.select(key, "doc_id").hint("merge"), key).groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).alias("head")).select(f"head.{key}")
+    return rows.join(heads.hint("merge"), key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

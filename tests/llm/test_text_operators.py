@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_copies
 from crashlens.llm.components import connected_components
 from crashlens.llm.conversations import render_conversations
 from crashlens.llm.decontamination import find_overlaps
@@ -98,6 +99,14 @@ def test_near_copies_of_odd_tables(spark, nothing):
     assert sorted(map(tuple, near_copy_groups(odd).collect())) == [(1, 0, 1), (2, 1, 2), (3, 1, 2)]
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "A b  c"), (2, "another text"), (None, "a b c"), (None, "no id"),
+            (None, "no id"), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = keep_one_of_copies(spark, table, "").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, "a b c"), (2, "another text"), (3, None), (None, "no id")]
+
+
 def test_trie_join_matches_brute_force():
     rng = np.random.default_rng(1)
     base = rng.choice(10_000, 60, replace=False)

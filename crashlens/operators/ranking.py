@@ -79,9 +79,11 @@ def rows_at_max(df: DataFrame, metric: str) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order: list[Column],
-                rank_col: str = "rank") -> DataFrame:
+                rank_col: str = "rank", rank_type: str = "int") -> DataFrame:
     """Number every row 1..N in ``order``, which must be a total order.
 
+    Tables of more than two thousand million rows need ``rank_type`` "long".
+
     Runs distributed: the range-partitioned sort keeps partitions in order,
     each partition numbers its own rows, and the start of each partition
     comes from a running sum over one count per partition. The sorted rows
@@ -100,5 +102,5 @@ def number_rows(df: DataFrame, order: list[Column],
     local = part.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     return (local.join(F.broadcast(starts), "_part")
-                 .withColumn(rank_col, (F.col("_start") + F.col("_pos")).cast("int"))
+                 .withColumn(rank_col, (F.col("_start") + F.col("_pos")).cast(rank_type))
                  .drop("_part", "_pos", "_start"))

@@ -7,11 +7,13 @@ compact form.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.clusters import cluster_vectors
 from crashlens.llm.columns import crc_bucket
 from crashlens.llm.conversations import render_conversations
 from crashlens.llm.decontamination import find_overlaps
@@ -21,6 +23,8 @@ from crashlens.llm.mixing import mix_sources, plan_mix, word_count
 from crashlens.llm.near_copies import near_copy_groups
 from crashlens.llm.nearest import nearest_vectors
 from crashlens.llm.quality import fit_quality, rate_quality
+from crashlens.llm.resampling import draw_like_target
+from crashlens.llm.token_counts import count_tokens
 from crashlens.llm.tokens import read_tokens, write_tokens
 from crashlens.session import fresh_dir
 
@@ -96,3 +100,33 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every 20th one, among all."""
     return nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding, with the spread and a digest of the cluster's centroid."""
+    members, centroids = cluster_vectors(table(spark, data_dir, "embeddings"))
+    spread = {row["cluster"]: int(row["inertia"]) for row in members.groupBy("cluster").agg(
+        F.sum(F.col("distance").cast("decimal(20,0)")).alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    found = spark.createDataFrame(
+        [(n, spread.get(n, 0), sum(spread.values()), digest) for n, digest in enumerate(digests)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(found), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+#: Tokens that the context of a training job holds.
+CONTEXT_TOKENS = 2048
+
+
+def token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """The tokens of each document; ``cache`` is a folder of earlier counts, by default a new one."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = count_tokens(table(spark, data_dir, "documents"), tokenizer, cache or fresh_dir(spark, "token-counts"),
+                          drops_spaces=True)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts."""
+    return draw_like_target(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

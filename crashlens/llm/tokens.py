@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +40,14 @@ _LETTER, _DIGIT, _SIGN = 1, 2, 3
 def _piece_classes() -> np.ndarray:
     """ASCII letters, digits and signs are encoded apart from each other.
 
-    The apostrophe begins contractions, and ``<``, ``|`` and ``>`` stand in
-    special tokens, so no word is cut beside them or beside other characters.
+    The apostrophe begins contractions, so no word is cut beside it or beside
+    other characters.
     """
     classes = np.zeros(256, dtype=np.uint8)
     for byte in range(0x21, 0x7F):
         letter = chr(byte)
         classes[byte] = _LETTER if letter.isalpha() else _DIGIT if letter.isdigit() else _SIGN
-    classes[[ord(c) for c in "'<|>"]] = 0
+    classes[ord("'")] = 0
     return classes
 
 
@@ -80,7 +81,7 @@ class WordEncoder:
         out: list[list[int]] = [[]] * len(words)
         for normalizer, ascii_only in ((None, True), (self.normalizer, False)):  # lower-cased ASCII is normal already
             self.tokenizer.normalizer = normalizer
-            mine = [i for i, word in enumerate(words) if word.isascii() == ascii_only and "<|" not in word]
+            mine = [i for i, word in enumerate(words) if word.isascii() == ascii_only]
             groups = [mine[k : k + 256] for k in range(0, len(mine), 256)]
             texts = [self.separator.join(words[i] for i in group) for group in groups]
             for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False),
@@ -90,13 +91,21 @@ class WordEncoder:
                 ids, begin = ids.tolist(), 0
                 for i, end in zip(group, ends, strict=True):
                     out[i], begin = ids[begin:end], end + 1
-        for i, word in enumerate(words):
-            if "<|" in word:
-                out[i] = self.tokenizer.encode(word, add_special_tokens=False).ids
         return out
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the number of ids of each."""
+        special = pc.fill_null(pc.match_substring(texts, "<|"), False)
+        if not pc.any(special).as_py():
+            return self._by_words(texts)
+        # Special tokens tell upper from lower case, which words do not: such texts are encoded whole.
+        ids, sizes = self._by_words(pc.if_else(special, None, texts))
+        parts = np.split(ids, np.cumsum(sizes)[:-1])
+        for place in np.flatnonzero(special.to_numpy(zero_copy_only=False)):
+            parts[place] = np.array(self.tokenizer.encode(texts[place].as_py(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(parts), np.array([len(part) for part in parts])
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, classes=PIECE_CLASSES)
         hashes, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         slot = (hashes & np.uint64(self.SLOTS - 1)).astype(np.int64)

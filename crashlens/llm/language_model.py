@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.columns import crc_bucket
-from crashlens.llm.components import staged
+from crashlens.llm.components import small_batches, staged
 from crashlens.llm.exchange import add_vectors, range_count, range_cuts, text_batches
 from crashlens.llm.gru import LANES, WINDOW, GatedModel, Layout
 from crashlens.llm.words import split_words
@@ -37,7 +37,7 @@ EXTRA = 0.1
 #: ``SHARD_WORDS`` words. After each of ``ROUNDS`` rounds the shards' weights are
 #: averaged. A round takes ``STEPS`` steps, or more if the rounds together would
 #: not read the whole shard otherwise.
-SHARD_WORDS, STEPS, ROUNDS = 2_000_000, 300, 3
+SHARD_WORDS, STEPS, ROUNDS = 2_000_000, 80, 3
 
 
 def _groups(data: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -200,7 +200,8 @@ def _train(streams: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                 _learn_round(model, np.frombuffer(stream.as_buffer(), "<u2").astype(np.int64), turn)
                 yield np.append(model.flat, 1).astype(np.float64)
 
-        total = add_vectors(streams, learn, len(flat) + 1)
+        with small_batches(spark):  # one shard at a time
+            total = add_vectors(streams, learn, len(flat) + 1)
         if total[-1]:
             flat = (total[:-1] / total[-1]).astype(np.float32)
     return flat

@@ -32,10 +32,11 @@ def range_cuts(ascending: np.ndarray, ranges: int) -> np.ndarray:
     return np.concatenate([[0], inner, [len(ascending)]]).astype(np.int64)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[pa.RecordBatch]]:
+def text_batches(batches: Iterator[pa.RecordBatch], column: str,
+                 size: int = BATCH_SLICES) -> Iterator[list[pa.RecordBatch]]:
     """Pieces of bounded text size, a few at a time."""
     pieces = slices(batches, column)
-    while group := list(islice(pieces, BATCH_SLICES)):
+    while group := list(islice(pieces, size)):
         yield group
 
 

@@ -31,6 +31,8 @@ from crashlens.llm.words import split_words
 #: A word is frequent when it makes up at least this part of the training tokens.
 FREQUENT = 1 / 10_000
 GROUPS = 64
+#: Pieces of text encoded into one row, which stays at a few megabytes.
+ROW_SLICES = 6
 #: Count given to a word beyond its occurrences.
 EXTRA = 0.1
 #: The recurrent weights learn from all training documents, in shards of about
@@ -49,7 +51,7 @@ def _groups(data: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarr
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
-    for number, group in enumerate(text_batches(batches, "text")):
+    for number, group in enumerate(text_batches(batches, "text", ROW_SLICES)):
         table = pa.Table.from_batches(group).combine_chunks()
         hashes, kinds, counts = [], [], []
         for piece in group:
@@ -63,7 +65,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({
             "batch": pa.array([task << 32 | number]), "ids": [table.column("id").to_pylist()],
             "held": [held.tolist()], "counts": [count.astype("<i4").tobytes()], "hashes": [known.tobytes()],
-            "uses": [uses.astype("<i8").tobytes()], "kinds": [np.concatenate(kinds)[first].tobytes()],
+            "uses": [uses.astype("<i4").tobytes()], "kinds": [np.concatenate(kinds)[first].tobytes()],
             "words": [place.astype("<u4").tobytes()]})
 
 
@@ -79,7 +81,7 @@ def _split(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Record
             pairs = list(zip(cuts[:-1], cuts[1:], strict=True))
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array(range(ranges), pa.int32()), "batch": pa.array([number] * ranges),
-                "hashes": [hashes[8 * a : 8 * b] for a, b in pairs], "uses": [uses[8 * a : 8 * b] for a, b in pairs],
+                "hashes": [hashes[8 * a : 8 * b] for a, b in pairs], "uses": [uses[4 * a : 4 * b] for a, b in pairs],
                 "kinds": [kinds[a:b] for a, b in pairs]})
 
 
@@ -94,7 +96,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, first, place = np.unique(np.frombuffer(b"".join(e[1] for e in entries), np.uint64),
                                         return_index=True, return_inverse=True)
         total = np.zeros(len(known), dtype=np.int64)
-        np.add.at(total, place, np.frombuffer(b"".join(e[2] for e in entries), "<i8"))
+        np.add.at(total, place, np.frombuffer(b"".join(e[2] for e in entries), "<i4"))
         kind = np.frombuffer(b"".join(e[3] for e in entries), np.uint8)[first]
         back = total[place]
         ends = np.cumsum([len(e[3]) for e in entries]).tolist()
@@ -273,6 +275,6 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
 
     back = counted.where("batch IS NOT NULL").groupBy("batch").agg(
         F.collect_list(F.struct("part", "counts")).alias("parts"))
-    return batches.drop("uses").join(back.hint("merge"), "batch").mapInArrow(
+    return staged(spark, batches.drop("uses").join(back.hint("merge"), "batch").mapInArrow(
         score, f"`{key}` long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-               "base_score double, score double")
+               "base_score double, score double"), "scores")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import relations
-from crashlens.plans import analyses, approx, crashes, quality, report_job
+from crashlens.plans import analyses, approx, crashes, quality, report_job, vehicles
 from crashlens.session import fresh_dir
 from crashlens.sinks import reports
 from crashlens.sources.feeds import load_feeds, load_table
@@ -385,3 +385,8 @@ def write_scalar_report(spark: SparkSession, data_dir: str) -> DataFrame:
         analyses.male_fatalities(_persons(spark, data_dir)), folder,
         "male_fatalities.txt")
     return reports.read_file_lines(spark, folder)
+
+
+def unit_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit rows of one crash that probably describe the same vehicle."""
+    return vehicles.same_vehicle_pairs(load_table(spark, data_dir, "units"))

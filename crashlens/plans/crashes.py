@@ -75,7 +75,7 @@ WITH by_unit AS (
          max(greatest({RATING_SQL.format(c='veh_dmag_scl_1_id')},
                       {RATING_SQL.format(c='veh_dmag_scl_2_id')})) AS rating
   FROM units GROUP BY ALL),
-u AS (SELECT crash_id, count(*) AS unit_count, sum(injuries) AS injuries, sum(deaths) AS deaths,
+u AS (SELECT crash_id, count(*) AS unit_count, sum(injuries)::BIGINT AS injuries, sum(deaths)::BIGINT AS deaths,
              bool_or(alcohol) AS alcohol, bool_or(speed) AS speed, max(rating) AS top_rating
       FROM by_unit GROUP BY ALL),
 p AS (SELECT crash_id, count(*) AS person_count

@@ -71,7 +71,8 @@ def check_feeds(persons: DataFrame, units: DataFrame,
     """Raise ValueError if a feed lacks a column the analyses read."""
     for name, df in (("persons", persons), ("units", units),
                      ("damages", damages)):
-        missing = [c for c in REQUIRED_COLUMNS[name] if c not in df.columns]
+        found = {c.lower() for c in df.columns}
+        missing = [c for c in REQUIRED_COLUMNS[name] if c not in found]
         if missing:
             raise ValueError(f"{name} feed lacks columns {missing}")
 
@@ -84,30 +85,42 @@ def report_file_name(n: int) -> str:
     return f"Analytics{n}_Results.csv"
 
 
-def _single_feed_reports(persons, units):
-    return [
-        (1, "scalar", analyses.male_fatalities(persons), {}),
-        (2, "scalar", analyses.two_wheelers(units), {}),
-        (3, "scalar", analyses.top_female_state(persons), {}),
-        (4, "table", analyses.makes_by_casualties(units),
-         {"header": MAKE_RANK_HEADER, "order_by": ["rank"]}),
-    ]
+# How each table report is written; the others hold one value.
+TABLE_REPORTS = {
+    4: {"header": MAKE_RANK_HEADER, "order_by": ["rank"]},
+    5: {"header": ETHNICITY_HEADER, "order_by": ["veh_body_styl_id"]},
+    6: {"header": ZIP_HEADER, "columns": ["drvr_zip"], "order_by": ["rank"]},
+    8: {"header": MAKE_RANK_HEADER, "order_by": ["rank"]},
+}
 
 
-def _damage_reports(units, damages, damage_pairs):
-    return [(7, "scalar", analyses.severe_damage_count(
-        units, damages, pairs=damage_pairs), {})]
+def _single_feed_reports(persons, units):
+    return [(1, analyses.male_fatalities(persons)), (2, analyses.two_wheelers(units)),
+            (3, analyses.top_female_state(persons)), (4, analyses.makes_by_casualties(units))]
 
 
 def _pair_reports(persons, units, pairs):
-    return [
-        (5, "table", analyses.top_ethnicity_by_body_style(persons, units, pairs),
-         {"header": ETHNICITY_HEADER, "order_by": ["veh_body_styl_id"]}),
-        (6, "table", analyses.top_alcohol_zips(persons, units, pairs=pairs),
-         {"header": ZIP_HEADER, "columns": ["drvr_zip"], "order_by": ["rank"]}),
-        (8, "table", analyses.top_speeding_makes(persons, units, pairs=pairs),
-         {"header": MAKE_RANK_HEADER, "order_by": ["rank"]}),
-    ]
+    return [(5, analyses.top_ethnicity_by_body_style(persons, units, pairs)),
+            (6, analyses.top_alcohol_zips(persons, units, pairs=pairs)),
+            (8, analyses.top_speeding_makes(persons, units, pairs=pairs))]
+
+
+def stage_report(n: int, answer: DataFrame, work: str) -> tuple[int, str]:
+    """Write the lines of report ``n`` under ``work``; returns the number and the new folder."""
+    staging = f"{work}/{report_name(n)}"
+    if n in TABLE_REPORTS:
+        stage_table_report(answer, staging, **TABLE_REPORTS[n])
+    else:
+        stage_scalar_report(answer, staging)
+    return n, staging
+
+
+def publish_reports(spark: SparkSession, staged: list[tuple[int, str]], out_root: str,
+                    pool: ThreadPoolExecutor) -> list[str]:
+    """Replace the report files under ``out_root`` by staged ones."""
+    jobs = [pool.submit(publish_staged, spark, staging, f"{out_root.rstrip('/')}/{report_name(n)}",
+                        report_file_name(n)) for n, staging in sorted(staged)]
+    return [job.result() for job in jobs]
 
 
 def run_crash_report(spark: SparkSession, persons: DataFrame,
@@ -127,15 +140,6 @@ def run_crash_report(spark: SparkSession, persons: DataFrame,
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    def stage(spec):
-        n, kind, df, options = spec
-        staging = f"{work}/{report_name(n)}"
-        if kind == "scalar":
-            stage_scalar_report(df, staging)
-        else:
-            stage_table_report(df, staging, **options)
-        return n, staging
-
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             units_done = pool.submit(staged_table, distinct_unit_facts(units),
@@ -143,22 +147,16 @@ def run_crash_report(spark: SparkSession, persons: DataFrame,
             persons_done = pool.submit(
                 staged_table,
                 dedup(persons).select(*PERSON_PAIR_COLUMNS), "persons")
-            jobs = [pool.submit(stage, spec)
-                    for spec in _single_feed_reports(persons, units)]
+            jobs = [pool.submit(stage_report, n, answer, work)
+                    for n, answer in _single_feed_reports(persons, units)]
             facts = units_done.result()
-            jobs += [pool.submit(stage, spec) for spec in
-                     _damage_reports(units, damages, pair_damages(facts, damages))]
+            jobs.append(pool.submit(stage_report, 7, analyses.severe_damage_count(
+                units, damages, pairs=pair_damages(facts, damages)), work))
             pairs = staged_table(join_pairs(persons_done.result(), facts),
                                  "person_units")
-            jobs += [pool.submit(stage, spec)
-                     for spec in _pair_reports(persons, units, pairs)]
-            staged = sorted(job.result() for job in jobs)
-            root = out_root.rstrip("/")
-            published = [pool.submit(publish_staged, spark, staging,
-                                     f"{root}/{report_name(n)}",
-                                     report_file_name(n))
-                         for n, staging in staged]
-            return [job.result() for job in published]
+            jobs += [pool.submit(stage_report, n, answer, work)
+                     for n, answer in _pair_reports(persons, units, pairs)]
+            return publish_reports(spark, [job.result() for job in jobs], out_root, pool)
     finally:
         remove_own_path(spark, work)
 

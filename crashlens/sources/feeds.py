@@ -64,11 +64,10 @@ def read_damages_csv(spark: SparkSession, path: str,
     """Damaged-property feed: every column text, names from the header.
 
     No type inference: a crash number such as `` 0012`` keeps its spaces and
-    zeros. Column names are lower-cased so that the analyses find them.
+    zeros. Columns keep the header's names; Spark finds them in any case.
     Set ``multi_line`` when quoted values may hold line breaks.
     """
-    df = csv_reader(spark, multi_line).option("inferSchema", "false").load(path)
-    return df.toDF(*[c.lower() for c in df.columns])
+    return csv_reader(spark, multi_line).option("inferSchema", "false").load(path)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from crashlens.operators.relations import unit_damages
+from crashlens.plans.report_job import check_feeds
 from crashlens.sources import (
     PERSONS_SCHEMA,
     UNITS_SCHEMA,
@@ -9,6 +11,7 @@ from crashlens.sources import (
     read_persons_csv,
     read_units_csv,
 )
+from tests.helpers import persons_df, units_df
 
 
 def _person_line(**overrides):
@@ -59,13 +62,16 @@ def test_units_schema_width(spark, tmp_path):
 def test_damages_text_columns_from_header(spark, tmp_path):
     # Made-up damages lines: padded, empty and missing crash numbers.
     path = tmp_path / "damages.csv"
-    path.write_text('CRASH_ID,DAMAGED_PROPERTY,EXTRA\n" 0012",FENCE,1\n'
+    path.write_text('Crash_ID,DAMAGED_PROPERTY,County\n" 0012",FENCE,1\n'
                     ',"WALL, BRICK",\n"",NONE,2\n', encoding="utf-8")
     df = read_damages_csv(spark, str(path))
-    assert df.columns == ["crash_id", "damaged_property", "extra"]
+    assert df.columns == ["Crash_ID", "DAMAGED_PROPERTY", "County"]
     assert all(t == "string" for _, t in df.dtypes)
     assert [tuple(r) for r in df.collect()] == [
         (" 0012", "FENCE", "1"), (None, "WALL, BRICK", None), ("", "NONE", "2")]
+    units = units_df(spark, [{"crash_id": 12, "unit_nbr": 1}])
+    assert [row["damaged_property"] for row in unit_damages(units, df).collect()] == ["FENCE"]
+    check_feeds(persons_df(spark, []), units, df)
 
 
 def test_quoted_line_breaks_need_multi_line(spark, tmp_path):

@@ -110,7 +110,7 @@ class GatedModel:
 
     def log_prob(self, states: np.ndarray, targets: np.ndarray, gradient: GatedModel | None = None):
         """Natural-log probability of each target; with ``gradient``, also the slope at the states."""
-        order = np.argsort(self.class_of[targets], kind="stable")
+        order = np.argsort(self.class_of[targets].astype(np.uint16), kind="stable")  # short integers sort fastest
         back = np.empty(len(order), dtype=np.int64)
         back[order] = np.arange(len(order))
         # A column for each state: sums over the classes are then sums of whole rows, which numpy does faster.
@@ -136,7 +136,7 @@ class GatedModel:
         mean, square = np.zeros_like(self.flat), np.zeros_like(self.flat)
         for turn in range(1, steps + 1):
             at = (np.arange(WINDOW) + (begin + turn - 1) * WINDOW) % length
-            targets = grid[:, at].T
+            targets = grid[:, at].T.astype(np.int64)
             saved, states = [], []
             for row in targets:
                 state, kept = self.step(before, state)
@@ -169,7 +169,7 @@ class GatedModel:
             back = (back * keep + held_slope[k] @ self.parts["state"].T) * (symbols != END)[:, None]
         gradient.parts["state"][:] += np.concatenate([kept[1] for kept in saved]).T @ held_slope.reshape(-1, 3 * HIDDEN)
         symbols = np.concatenate([kept[0] for kept in saved])
-        order = np.argsort(symbols, kind="stable")
+        order = np.argsort(symbols.astype(np.uint16), kind="stable")
         used, first = np.unique(symbols[order], return_index=True)
         gradient.parts["input"][used] += np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
 

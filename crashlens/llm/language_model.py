@@ -173,13 +173,12 @@ def _streams(batches: Iterator[pa.RecordBatch], vocabulary, shards: int) -> Iter
                     "batch": [row["batch"]], "stream": [np.concatenate(stream).astype("<u2").tobytes()]})
 
 
-def _join_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One stream for each shard; its rows come one after another."""
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The stream of each shard; its rows come one after another."""
     rows = (row for batch in batches for row in zip(batch.column("shard").to_pylist(),
                                                     batch.column("stream").to_pylist(), strict=True))
-    for shard, parts in groupby(rows, key=lambda row: row[0]):
-        yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()),
-                                          "stream": [b"".join(stream for _, stream in parts)]})
+    for _, parts in groupby(rows, key=lambda row: row[0]):
+        yield np.frombuffer(b"".join(stream for _, stream in parts), "<u2")
 
 
 def _learn_round(model: GatedModel, stream: np.ndarray, turn: int) -> None:
@@ -189,7 +188,10 @@ def _learn_round(model: GatedModel, stream: np.ndarray, turn: int) -> None:
 
 
 def _train(streams: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Recurrent weights learnt in parallel shards and averaged after each round."""
+    """Recurrent weights learnt in parallel shards and averaged after each round.
+
+    Each shard is a file of its own, small enough that one task reads all of it.
+    """
     spark = streams.sparkSession
     words = spark.sparkContext.broadcast(vocabulary)
     flat = GatedModel.start(vocabulary.layout, vocabulary.frequency).flat
@@ -197,12 +199,12 @@ def _train(streams: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         now = spark.sparkContext.broadcast(flat)
 
         def learn(batches: Iterator[pa.RecordBatch], now=now, turn=turn) -> Iterator[np.ndarray]:
-            for stream in (value for batch in batches for value in batch.column("stream")):
+            for stream in _shards(batches):
                 model = GatedModel(words.value.layout, now.value.copy())
-                _learn_round(model, np.frombuffer(stream.as_buffer(), "<u2").astype(np.int64), turn)
+                _learn_round(model, stream, turn)
                 yield np.append(model.flat, 1).astype(np.float64)
 
-        with small_batches(spark):  # one shard at a time
+        with small_batches(spark):
             total = add_vectors(streams, learn, len(flat) + 1)
         if total[-1]:
             flat = (total[:-1] / total[-1]).astype(np.float32)
@@ -245,8 +247,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     shards = 1 + int(tokens // SHARD_WORDS)
     streams = staged(spark, batches.mapInArrow(
         lambda rows: _streams(rows, shared.value, shards), "shard int, batch long, stream binary")
-        .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "batch")
-        .mapInArrow(_join_streams, "shard int, stream binary"), "streams")
+        .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "batch"), "streams")
     weights = spark.sparkContext.broadcast(_train(streams, vocabulary))
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

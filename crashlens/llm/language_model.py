@@ -33,6 +33,8 @@ FREQUENT = 1 / 10_000
 GROUPS = 64
 #: Pieces of text encoded into one row, which stays at a few megabytes.
 ROW_SLICES = 6
+#: Words scored together, at least, where a task has that many.
+SCORED_WORDS = 1_500_000
 #: Count given to a word beyond its occurrences.
 EXTRA = 0.1
 #: The recurrent weights learn from all training documents, in shards of about
@@ -251,8 +253,20 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     weights = spark.sparkContext.broadcast(_train(streams, vocabulary))
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
+        words, waiting, size = shared.value, [], 0
         model = GatedModel(words.layout, weights.value)
+
+        def finish() -> Iterator[pa.RecordBatch]:
+            """Long texts leave most lanes idle at the end, so several rows are read together."""
+            first = np.concatenate([[0], np.cumsum(np.concatenate([count for _, count, _ in waiting]))])
+            logs, at = model.score(np.concatenate([symbols for _, _, symbols in waiting]), first) / np.log(10), 0
+            for columns, count, _ in waiting:
+                score = columns.pop() + logs[at : at + len(count)]
+                at += len(count)
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(score)],
+                    [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
         for row in (row for batch in rows for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist()):
             parts = sorted(row["parts"], key=lambda part: part["part"])
             seen = np.frombuffer(b"".join(part["counts"] for part in parts), np.int64)
@@ -262,17 +276,22 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
             text, count = np.frombuffer(row["words"], "<u4"), np.frombuffer(row["counts"], "<i4").astype(np.int64)
             first = np.concatenate([[0], np.cumsum(count)])
 
-            def add(values: np.ndarray) -> np.ndarray:
+            def add(values: np.ndarray, text: np.ndarray = text, first: np.ndarray = first) -> np.ndarray:
                 sums = np.concatenate([[0], np.cumsum(values[text])])
                 return sums[first[1:]] - sums[first[:-1]]
 
-            yield pa.RecordBatch.from_arrays([
+            waiting.append(([
                 pa.array(row["ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(count + 1),
                 pa.array((add((seen > 0).astype(np.int64)) + (words.docs > 0)).astype(np.int64)),
                 pa.array(np.full(len(count), words.tokens)),
-                pa.array(add(words.base(seen)) + words.base(np.array(words.docs))),
-                pa.array(model.score(symbols[text], first) / np.log(10) + add(rare))],
-                [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                pa.array(add(words.base(seen)) + words.base(np.array(words.docs))), add(rare)],
+                count, symbols.astype(np.uint16)[text]))
+            size += len(text)
+            if size >= SCORED_WORDS:
+                yield from finish()
+                waiting, size = [], 0
+        if waiting:
+            yield from finish()
 
     back = counted.where("batch IS NOT NULL").groupBy("batch").agg(
         F.collect_list(F.struct("part", "counts")).alias("parts"))

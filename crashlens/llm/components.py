@@ -1,4 +1,4 @@
-"""Connected components of a large graph, by Spark joins."""
+"""Written intermediate tables, and small batches for Python workers."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crashlens.session import fresh_dir
 
@@ -36,34 +35,3 @@ def staged(spark: SparkSession, table: DataFrame, label: str) -> DataFrame:
     with small_batches(spark):
         table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node that each node can reach.
-
-    ``links`` has columns ``a`` and ``b``, integers, in any order and number;
-    rows with a null are left out. Returns ``node`` and ``component`` for each
-    node of a link.
-
-    Every round hangs the larger neighbours of a node, and then its smaller
-    ones, on its smallest neighbour, so long chains shrink by half and the
-    links end as stars around the smallest nodes. Minima are combined before
-    each shuffle, and adaptive execution splits the joins of popular nodes.
-    """
-    spark = links.sparkSession
-    links = staged(spark, links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        lower = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(lower, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
-        links = staged(spark, small.unionByName(lower.select("a", F.col("least").alias("b"))).distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return nodes.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

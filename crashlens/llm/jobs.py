@@ -18,7 +18,7 @@ from crashlens.llm.columns import crc_bucket
 from crashlens.llm.conversations import render_conversations
 from crashlens.llm.decontamination import find_overlaps
 from crashlens.llm.language_model import score_documents
-from crashlens.llm.main_text import extract_main_text, learn_weights
+from crashlens.llm.main_text import extract_main_text, learn_names, learn_weights
 from crashlens.llm.mixing import mix_sources, plan_mix, word_count
 from crashlens.llm.near_copies import near_copy_groups
 from crashlens.llm.nearest import nearest_vectors
@@ -88,7 +88,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = table(spark, data_dir, "pages")
-    texts = extract_main_text(pages.select("page_id", "url", "html"), learn_weights(pages))
+    texts = extract_main_text(pages.select("page_id", "url", "html"), learn_weights(pages), outside=learn_names(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -22,7 +23,7 @@ from crashlens.llm import language_model
 from crashlens.llm.gru import GatedModel, Layout
 from crashlens.llm.language_model import score_documents
 from crashlens.llm.licenses import HEADERS, license_texts, scan_licenses
-from crashlens.llm.main_text import extract_main_text, learn_weights, main_text
+from crashlens.llm.main_text import extract_main_text, learn_names, learn_weights, main_text
 from crashlens.llm.mixing import deal_out, mix_sources, plan_mix
 from crashlens.llm.near_copies import near_copy_groups
 from crashlens.llm.nearest import nearest_vectors
@@ -295,6 +296,47 @@ def test_main_text_of_wrapped_pages(start, end, tag):
     assert main_text(page, np.array([-1, 1, 1, 1, -0.1])).split("\n\n") == [part.strip() for part in parts]
 
 
+PLAIN = np.array([-1, 1, 1, 1, -0.1])
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<p>one <svg/>two</p><p>three</p>", "one two\n\nthree"), ("<p>one<svg-icon></svg-icon></p><p>two</p>", "one\n\ntwo"),
+    ("<title-bar>one</title-bar><p>two</p>", "one\n\ntwo"), ('<p>one<img alt="5" tall"> two</p>', "one two"),
+    ('<p title="a > b">one</p>', "one"), ("<p>one<!--> two</p>", "one two"), ("<p>one <svg><g><path d=1></g>x</svg>two</p>", "one two"),
+    ("<div><svg><path><p>one</p></div><p>two</p>", "one\n\ntwo"), ("<p>one<noscript><div>x</div></noscript> two</p>", "one two"),
+    ("<div><select><option>x</div><p>one</p>", "one"), ('<p data-id="menu">one</p>', "one"), ("<p>one <b", "one"),
+    ('<a class="ad" href=x><div>Buy</div></a><p>one two</p>', "one two")])
+def test_main_text_of_broken_pages(page, want):
+    assert main_text(page, PLAIN) == want
+
+
+def test_main_text_leaves_out_unnamed_menus():
+    links = "".join(f'<li><a href="/{n}">Topic number {n}</a></li>' for n in range(9))
+    page = f"<ul>{links}</ul><div><h1>Title</h1><p>{'word ' * 40}</p><p>last words here</p></div><div>{links}</div>"
+    assert main_text(page, PLAIN) == f"Title\n\n{('word ' * 40).strip()}\n\nlast words here"
+
+
+@pytest.mark.parametrize("part", [
+    "<li>word ", '<div class="menu">word ', "<svg>", "<b>word ", "<p>word ", "</p>", "<a <a ", "<select><option>x"])
+def test_main_text_takes_time_in_proportion(part):
+    start = time.process_time()
+    main_text(part * 50_000, PLAIN)
+    main_text(f'<div class="{"menu_" * 10_000}!">x</div>', PLAIN)
+    assert time.process_time() - start < 10
+
+
+def test_names_outside_articles_are_learnt(spark):
+    rest = '<div class="wide"><article><p class="lead">some words of the text</p></article><div class="xq-legal">All rights</div></div>'
+    pages = spark.createDataFrame([(n, rest) for n in range(6)] + [(7, None), (8, '<p class="rare">x</p>')],
+                                  "page_id long, html string")
+    names = learn_names(pages)
+    assert names == {"xq-legal"} and learn_names(pages.limit(0)) == frozenset()
+    page = '<div class="wide"><p>more words than that</p><p class="xq-legal">All rights</p></div>'
+    assert main_text(page, PLAIN, names) == "more words than that"
+    clash = extract_main_text(pages.withColumn("text", F.lit("x")), PLAIN, outside=names)
+    assert clash.columns == ["page_id", "html", "text", "text_"]
+
+
 def test_conversations_keep_the_longest(spark):
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (2, 1, "assistant", "hello"),
              (3, 0, "user", "hi"), (3, 1, "assistant", "hello"), (4, 0, "user", None), (5, 0, "user", ""),

@@ -1,10 +1,10 @@
 """Find the licence of every file in a source tree.
 
-A file's own statement comes first: an SPDX tag, or the title of a licence
-file. Next come blocks of text, compared with full licence texts and standard
+A file's own statement comes first: an SPDX tag, or the title that a licence
+file begins with. Next come blocks of text, compared with full licence texts and standard
 file headers by the cosine of their TF-IDF vectors: the whole of a licence file
-and, in any file, each run of paragraphs in the comment it opens with. Last,
-each line is compared with one-sentence notices in the same way. Files without
+and, in any file, runs of paragraphs in the comment it opens with. Then
+come titles that begin a later line of a licence file. Last, each line is compared with one-sentence notices in the same way. Files without
 any of these take the licence of the nearest directory above them that has a
 licence file.
 
@@ -86,10 +86,12 @@ OPENING = (r"\A(?:\s*+(?:<\?.*|/\*[\s\S]*?\*/|<!--[\s\S]*?-->|\(\*[\s\S]*?\*\)|"
            r"""[\"]{3}[\s\S]*?[\"]{3}|'{3}[\s\S]*?'{3}"""
            r"|(?://|#|;|--|%|dnl\b|(?i:rem)\b).*))*+")
 #: Lines that name the owner, who differs from file to file.
-OWNER_LINE = r"(?im)^\W*(?:copyright\s*(?:\(c\)|©|\d|<|\[|by\b|the\b)|\(c\)\s|©).*$"
+OWNER_LINE = r"(?im)^[^A-Za-z0-9©(\u0080-\uFFFF\r\n]*+\(?(?:copyright\s*(?:\(c\)|©|\d|<|\[|by\b|the\b)|\(c\)\s|©).*$"
 PARAGRAPH_END = r"\n(?:[^A-Za-z0-9\n]*+\n)++"
-#: Most paragraphs of a licence that stands in file headers.
-HEADER_PARAGRAPHS = 8
+#: Runs of up to this many paragraphs are compared at every place, longer ones at places in proportion to their length.
+SHORT_RUN = 8
+#: What stands between the words of a title.
+_GAP = r"[^\p{L}\p{N}]++"
 #: Least cosine at which a text counts as a notice or licence.
 LEAST_COSINE = 0.7
 
@@ -172,22 +174,47 @@ def _is_license_file() -> Column:
     return F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE)
 
 
-def _stated(text: Column) -> Column:
-    """The licence that an SPDX tag or a licence file's title names, else null."""
+def _tag(text: Column) -> Column:
+    """The licence that an SPDX tag names, else null."""
     tag = F.trim(F.regexp_extract(text, SPDX_TAG, 1))
-    start = F.array_join(F.slice(_terms(F.substring(text, 1, 500)), 1, 12), " ")
-    start = F.concat(F.regexp_replace(start, "^(the|creative commons) ", ""), F.lit(" "))
-    title = F.coalesce(*(F.when(start.startswith(" ".join(re.findall(TERM, title.lower())) + " "), license)
-                         for license, title in TITLES))
-    return F.when(tag != "", tag).when(_is_license_file(), title)
+    return F.when(tag != "", tag)
+
+
+def _title(text: Column, start: str) -> Column:
+    """The licence named by the first title after ``start`` in a licence file, else null."""
+    titles = {" ".join(re.findall("[a-z0-9]+", title.lower())): license for license, title in TITLES}
+    choice = "|".join(title.replace(" ", _GAP) for title in titles)
+    pattern = (rf"(?im){start}(?:the{_GAP}|creative{_GAP}commons{_GAP})?+({choice})"
+               r"(?![\p{L}\p{N}]|[.+-][\p{L}\p{N}])")
+    found = F.trim(F.regexp_replace(F.lower(F.regexp_extract(text, pattern, 1)), "[^a-z0-9]+", " "))
+    return F.when(_is_license_file(), F.coalesce(*(F.when(found == title, license) for title, license in titles.items())))
+
+
+def _runs(parts: Column) -> Column:
+    """Runs of neighbouring paragraphs, such that each run in the text nearly fills one of them.
+
+    All short runs are there. Longer ones have lengths of 16, 24, 32, 48 and so
+    on, up to the whole text, and begin every eighth of their length. So the
+    text in all runs grows little faster than the text itself.
+    """
+    count = F.size(parts)
+
+    def at(starts: Column, size: Column) -> Column:
+        return F.transform(starts, lambda first: F.array_join(F.slice(parts, first, size), "\n"))
+
+    short = F.transform(F.sequence(F.lit(1), F.least(F.lit(SHORT_RUN), count)), lambda size: at(
+        F.sequence(F.lit(1), count - size + 1), size))
+    doublings = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.log2(count / 16)).cast("int")))
+    sizes = F.flatten(F.transform(doublings, lambda n: F.array(
+        *((F.lit(size) * F.pow(F.lit(2), n)).cast("int") for size in (16, 24)))))
+    long = F.transform(sizes, lambda size: at(F.sequence(
+        F.lit(1), F.greatest(F.lit(1), count - size + (size / 8).cast("int")), (size / 8).cast("int")), size))
+    return F.flatten(F.when(count > SHORT_RUN, F.concat(short, long)).otherwise(short))
 
 
 def _blocks(text: Column) -> Column:
     """The whole of a licence file, and the runs of paragraphs in the comment that a file opens with."""
-    parts = F.split(F.regexp_replace(F.regexp_extract(text, OPENING, 0), OWNER_LINE, ""), PARAGRAPH_END)
-    runs = F.flatten(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda first: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(HEADER_PARAGRAPHS), F.size(parts) - first + 1)),
-        lambda size: F.array_join(F.slice(parts, first, size), "\n"))))
+    runs = _runs(F.split(F.regexp_replace(F.regexp_extract(text, OPENING, 0), OWNER_LINE, ""), PARAGRAPH_END))
     return F.when(_is_license_file(), F.concat(runs, F.array(F.regexp_replace(text, OWNER_LINE, "")))).otherwise(runs)
 
 
@@ -195,8 +222,8 @@ def own_licenses(files: DataFrame, path: str = "path", text: str = "text",
                  notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """The licence that each file states itself.
 
-    An SPDX tag or title goes before a block of licence text, and that before
-    a single line. Returns ``path``, ``license`` and ``score`` (the cosine; one
+    An SPDX tag or leading title goes before a block of licence text, that before
+    a title further down, and that before a single line. Returns ``path``, ``license`` and ``score`` (the cosine; one
     for tags and titles) for the files that have one. Of equally near notices
     the first name in code-point order wins.
     """
@@ -205,9 +232,13 @@ def own_licenses(files: DataFrame, path: str = "path", text: str = "text",
     vocabulary = sorted({term for _, notice in blocks for term in re.findall(TERM, notice.lower())})
     weights, rarest = _term_weights(files, text, vocabulary)
     files = files.select(F.col(path).alias("path"), F.col(text).alias("text")).where("path IS NOT NULL AND text IS NOT NULL")
-    stated = files.select("path", _stated(F.col("text")).alias("license"), F.lit(1.0).alias("score")) \
-        .where("license IS NOT NULL")
-    levels = [stated, _near(files, _blocks(F.col("text")), blocks, weights, rarest),
+
+    def stated(license: Column) -> DataFrame:
+        return files.select("path", license.alias("license"), F.lit(1.0).alias("score")).where("license IS NOT NULL")
+
+    levels = [stated(F.coalesce(_tag(F.col("text")), _title(F.col("text"), r"\A[^\p{L}\p{N}]*+"))),
+              _near(files, _blocks(F.col("text")), blocks, weights, rarest),
+              stated(_title(F.col("text"), r"^[^\p{L}\p{N}\r\n]*+")),
               _near(files, F.split("text", r"\R"), notices, weights, rarest)]
     found = reduce(DataFrame.unionByName, (table.withColumn("level", F.lit(n)) for n, table in enumerate(levels)))
     return found.groupBy("path").agg(

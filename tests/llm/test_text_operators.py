@@ -22,7 +22,7 @@ from crashlens.llm.fm_index import FMIndex
 from crashlens.llm import language_model
 from crashlens.llm.gru import GatedModel, Layout
 from crashlens.llm.language_model import score_documents
-from crashlens.llm.licenses import HEADERS, license_texts, scan_licenses
+from crashlens.llm.licenses import HEADERS, OWNER_LINE, license_texts, scan_licenses
 from crashlens.llm.main_text import extract_main_text, learn_names, learn_weights, main_text
 from crashlens.llm.mixing import deal_out, mix_sources, plan_mix
 from crashlens.llm.near_copies import near_copy_groups
@@ -384,6 +384,29 @@ def test_licenses_come_from_full_texts_and_headers(spark):
     assert all(found[f"prose/{n}.txt"] == (None, "none") for n in range(60))
 
 
+def test_licenses_come_from_titles_on_any_line(spark):
+    before = " ".join(f"word{n}" for n in range(90))
+    gpl = dict(license_texts())["GPL-2.0"].split("\n\n", 2)[-1]
+    notes = "\n\n".join(f"Note {n} on how the colours of picture {n} are read." for n in range(20))
+    files = [("a/LICENSE", f"{before}\n{before}\n  The MIT License (MIT)\n"), ("b/LICENSE", f"{before} MIT License"),
+             ("c/LICENSE", f"{before}\nApache License\n    Version 2.0, January 2004"), ("d/x.c", f"{before}\nMIT License"),
+             ("e/LICENSE", f"{before}\nGNU Lesser General Public License, version 2.1\nMIT License"),
+             ("f/LICENSE", "Лицензия на программу\n" * 20_000), ("g/LICENSE", "- " * 50_000 + "\r" * 50_000),
+             ("h/x.c", f"/*\n{notes}\n\n{gpl}\n\n{notes}\n*/\nint x;"), ("i/LICENSE", f"{gpl}\nMIT License\n")]
+    table = spark.createDataFrame(files, "path string, text string")
+    found = {row["path"][0]: row["license"] for row in scan_licenses(table).collect()}
+    assert found == {"a": "MIT", "b": None, "c": "Apache-2.0", "d": None, "e": "LGPL-2.1", "f": None, "g": None,
+                     "h": "GPL-2.0", "i": "GPL-2.0"}
+
+
+@pytest.mark.parametrize("line, owner", [
+    ("Copyright (c) 2020 X", True), (" * (c) 2020 X", True), ("# © X", True), ("// Copyright © X", True),
+    ("Copyright holders are not liable", False), ("Авторы copyright 2020", False), ("the copyright 2020", False),
+    ("-- copyright the authors", True), ("(copyright 2020 X)", True)])
+def test_owner_lines(line, owner):
+    assert bool(re.search(OWNER_LINE, f"text\n{line}\n")) == owner
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import relations
-from crashlens.plans import analyses, approx, crashes, quality, report_job, vehicles
+from crashlens.plans import analyses, approx, casualties, crashes, quality, report_job, vehicles
 from crashlens.session import fresh_dir
 from crashlens.sinks import reports
 from crashlens.sources.feeds import load_feeds, load_table
@@ -390,3 +390,13 @@ def write_scalar_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit rows of one crash that probably describe the same vehicle."""
     return vehicles.same_vehicle_pairs(load_table(spark, data_dir, "units"))
+
+
+def severity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Casualties by licence state, make and body style, with every subtotal."""
+    return casualties.severity_cube(load_table(spark, data_dir, "units"))
+
+
+def fatality_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Death rate of each make, with the range that chance explains."""
+    return casualties.fatality_rate_intervals(_persons(spark, data_dir), _units(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import analyses, crashes
+from crashlens.plans import analyses, casualties, crashes
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -48,6 +48,7 @@ CASES = [
     ("crash_facts", crashes.CRASH_FACTS_SQL),
     ("crashes_by_street", crashes.CRASHES_BY_STREET_SQL),
     ("factor_pairs", crashes.FACTOR_PAIRS_SQL),
+    ("severity_cube", casualties.SEVERITY_CUBE_SQL),
 ]
 
 

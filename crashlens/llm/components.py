@@ -14,6 +14,11 @@ from crashlens.session import fresh_dir
 #: Spark's own row limit would take hundreds of megabytes outside the heap.
 _BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
                  "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+#: Spark holds a whole row group in memory while it writes or reads one. Parquet
+#: looks at the size of a group only every hundred rows by default, and a row of
+#: encoded texts can have megabytes.
+_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1",
+               "parquet.block.size.row.check.min": "1"}
 
 
 @contextmanager
@@ -33,5 +38,5 @@ def staged(spark: SparkSession, table: DataFrame, label: str) -> DataFrame:
     """``table`` written to the shared folder and read back, which cuts its lineage."""
     path = fresh_dir(spark, label)
     with small_batches(spark):
-        table.write.parquet(path)
+        table.write.options(**_ROW_GROUPS).parquet(path)
     return spark.read.schema(table.schema).parquet(path)

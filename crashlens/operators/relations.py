@@ -42,7 +42,9 @@ def join_pairs(distinct_persons: DataFrame, distinct_units: DataFrame,
     """Join already-distinct persons and units on crash and unit number."""
     p = distinct_persons.select(*person_cols)
     u = distinct_units.select("crash_id", "unit_nbr", *unit_cols)
-    return p.join(u, ["crash_id", "unit_nbr"], "inner").select(
+    # Sizes guessed from compressed files are far too low for a few columns, and
+    # Spark would gather one side in the driver: a merge join keeps both apart.
+    return p.join(u.hint("merge"), ["crash_id", "unit_nbr"], "inner").select(
         *person_cols, *unit_cols)
 
 

@@ -19,6 +19,7 @@ def feeds(spark, tmp_path_factory):
 @pytest.mark.parametrize("analysis", [
     analyses.alcohol_rows_by_zip,
     approx.approx_alcohol_crashes_by_zip,
+    analyses.speeding_make_counts,
 ])
 def test_pairs_are_merged_not_broadcast(feeds, analysis):
     plan = analysis(*feeds)._jdf.queryExecution().executedPlan().toString()

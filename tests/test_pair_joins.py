@@ -20,6 +20,7 @@ def feeds(spark, tmp_path_factory):
     analyses.alcohol_rows_by_zip,
     approx.approx_alcohol_crashes_by_zip,
     analyses.speeding_make_counts,
+    analyses.top_alcohol_zips,
 ])
 def test_pairs_are_merged_not_broadcast(feeds, analysis):
     plan = analysis(*feeds)._jdf.queryExecution().executedPlan().toString()

@@ -21,6 +21,7 @@ def feeds(spark, tmp_path_factory):
     approx.approx_alcohol_crashes_by_zip,
     analyses.speeding_make_counts,
     analyses.top_alcohol_zips,
+    analyses.top_alcohol_zips_by_crashes,
 ])
 def test_pairs_are_merged_not_broadcast(feeds, analysis):
     plan = analysis(*feeds)._jdf.queryExecution().executedPlan().toString()

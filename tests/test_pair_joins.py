@@ -23,6 +23,7 @@ def feeds(spark, tmp_path_factory):
     analyses.top_alcohol_zips,
     analyses.top_alcohol_zips_by_crashes,
     analyses.top_speeding_makes_by_crashes,
+    analyses.top_speeding_makes,
 ])
 def test_pairs_are_merged_not_broadcast(feeds, analysis):
     plan = analysis(*feeds)._jdf.queryExecution().executedPlan().toString()

@@ -6,8 +6,8 @@ would merge rows that differ only in a dropped column. Deduplicating each
 side gives the same pairs as deduplicating the join output, because a
 joined row is the two input rows side by side.
 
-Scale notes. ``dedup`` hashes on every column, so rows sharing a crash and
-unit number still spread across tasks; a partial aggregate removes repeats
+Scale notes. Whole rows are compared by the columns in use and a fingerprint of
+the others, so rows sharing a crash and unit number still spread across tasks; a partial aggregate removes repeats
 before the shuffle, so even a huge group of identical rows collapses map
 side. The join then shuffles only the projected columns, and adaptive
 execution splits a skewed join partition if one crash is hot.
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens.functions.columns import FACTOR_COLUMNS, crash_key, damage_rating
 
@@ -35,6 +36,30 @@ def dedup(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def row_key(df: DataFrame, columns=()) -> list[Column]:
+    """Columns that are equal exactly where whole rows are: ``columns``, and the others in short.
+
+    A SHA-256 fingerprint stands for all other texts and integers. Each enters
+    it with its length, and NULL as a mark of its own. Other types stay columns.
+    """
+    kept, key, told = {name.lower() for name in columns}, [F.col(f"`{name}`") for name in columns], []
+    for field in df.schema.fields:
+        if field.name.lower() in kept:
+            continue
+        value = F.col(f"`{field.name}`")
+        if field.dataType == T.StringType() or isinstance(field.dataType, T.IntegralType):
+            text = value.cast("string")
+            told.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+        else:
+            key.append(value)
+    return [*key, F.unhex(F.sha2(F.concat(*told), 256)).alias("_others")] if told else key
+
+
+def distinct_rows(df: DataFrame, columns) -> DataFrame:
+    """The distinct whole rows of ``df``, narrowed to ``columns``; only these and a fingerprint are shuffled."""
+    return df.select(*row_key(df, columns)).dropDuplicates().select(*columns)
+
+
 # ------------------------------------------------------------ person-unit
 def join_pairs(distinct_persons: DataFrame, distinct_units: DataFrame,
                person_cols=PERSON_PAIR_COLUMNS,
@@ -52,7 +77,7 @@ def pair_persons(persons: DataFrame, distinct_units: DataFrame,
                  person_cols=PERSON_PAIR_COLUMNS,
                  unit_cols=UNIT_PAIR_COLUMNS) -> DataFrame:
     """Pair distinct person rows with already-distinct unit rows."""
-    return join_pairs(dedup(persons).select(*person_cols), distinct_units,
+    return join_pairs(distinct_rows(persons, person_cols), distinct_units,
                       person_cols, unit_cols)
 
 
@@ -65,10 +90,14 @@ def person_units(persons: DataFrame, units: DataFrame,
     nothing. One output row per pair, so output rows may repeat when the
     inputs differ only in columns not returned.
     """
-    return pair_persons(persons, dedup(units), person_cols, unit_cols)
+    return pair_persons(persons, distinct_rows(units, ("crash_id", "unit_nbr", *unit_cols)),
+                        person_cols, unit_cols)
 
 
 # ------------------------------------------------------------ unit-damage
+SCALE_COLUMNS = ("veh_dmag_scl_1_id", "veh_dmag_scl_2_id")
+
+
 def _ratings() -> list[Column]:
     return [damage_rating("veh_dmag_scl_1_id").alias("rating1"),
             damage_rating("veh_dmag_scl_2_id").alias("rating2")]
@@ -80,8 +109,8 @@ def distinct_unit_facts(units: DataFrame) -> DataFrame:
     Deduplication happens on the whole row first; the narrow result can be
     staged once and feed both ``join_pairs`` and ``pair_damages``.
     """
-    return dedup(units).select("crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS,
-                               "fin_resp_type_id", *_ratings())
+    columns = ("crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS, "fin_resp_type_id")
+    return distinct_rows(units, columns + SCALE_COLUMNS).select(*columns, *_ratings())
 
 
 def pair_damages(distinct_units: DataFrame, damages: DataFrame) -> DataFrame:
@@ -104,8 +133,8 @@ def unit_damages(units: DataFrame, damages: DataFrame) -> DataFrame:
     unit's crash_id, unit_nbr, fin_resp_type_id, the damaged property as
     stored and the two damage ratings.
     """
-    facts = dedup(units).select("crash_id", "unit_nbr", "fin_resp_type_id",
-                                *_ratings())
+    columns = ("crash_id", "unit_nbr", "fin_resp_type_id")
+    facts = distinct_rows(units, columns + SCALE_COLUMNS).select(*columns, *_ratings())
     return pair_damages(facts, damages)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.operators.relations import row_key
+
 # The placeholder label counted by column profiles.
 PLACEHOLDER = "NA"
 
@@ -43,8 +45,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 def row_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row: row_count, distinct_rows (NULLs equal) and repeat_rows."""
-    per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
-        F.count(F.lit(1)).alias("_copies"))
+    per_row = df.groupBy(*row_key(df)).agg(F.count(F.lit(1)).alias("_copies"))
     return per_row.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("row_count"),

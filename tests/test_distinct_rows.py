@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from crashlens.operators.profiling import row_profile
 from crashlens.operators.relations import distinct_rows
 
 SCHEMA = "id long, a string, b string, n int, x double"
@@ -15,10 +16,13 @@ def test_rows_that_differ_anywhere_stay_apart(spark):
     expected = sorted(row.id for row in table.dropDuplicates().collect())
     assert expected == [1] * 6 + [2]
     assert sorted(row.id for row in distinct_rows(table, ["id"]).collect()) == expected
+    assert row_profile(table, "t").first().asDict() == {
+        "table_name": "t", "row_count": 9, "distinct_rows": 7, "repeat_rows": 2}
 
 
 @pytest.mark.parametrize("narrowed", [
     lambda table: distinct_rows(table, ["id"]),
+    lambda table: row_profile(table, "t"),
 ])
 def test_other_columns_are_not_shuffled(spark, narrowed):
     plan = narrowed(spark.createDataFrame(ROWS, SCHEMA))._jdf.queryExecution().executedPlan().toString()

@@ -375,7 +375,8 @@ def ethnicity_by_body_style_counts(persons: DataFrame, units: DataFrame,
                                    ) -> DataFrame:
     """Pair counts per (body style, ethnicity); NULL is a value on both sides."""
     if pairs is None:
-        pairs = person_units(persons, units)
+        pairs = person_units(persons, units, ("crash_id", "unit_nbr", "prsn_ethnicity_id"),
+                             ("veh_body_styl_id",))
     return (pairs.groupBy("veh_body_styl_id", "prsn_ethnicity_id")
             .agg(F.count(F.lit(1)).alias("pairs")))
 

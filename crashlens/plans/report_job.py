@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.relations import (
     PERSON_PAIR_COLUMNS,
-    dedup,
+    distinct_rows,
     distinct_unit_facts,
     join_pairs,
     pair_damages,
@@ -146,7 +146,7 @@ def run_crash_report(spark: SparkSession, persons: DataFrame,
                                      "units")
             persons_done = pool.submit(
                 staged_table,
-                dedup(persons).select(*PERSON_PAIR_COLUMNS), "persons")
+                distinct_rows(persons, PERSON_PAIR_COLUMNS), "persons")
             jobs = [pool.submit(stage_report, n, answer, work)
                     for n, answer in _single_feed_reports(persons, units)]
             facts = units_done.result()

@@ -34,7 +34,7 @@ from crashlens.functions.columns import (
 from crashlens.operators.ranking import arg_max, rank_band, top_n, top_per_group
 from crashlens.operators.relations import (
     PERSON_PAIR_COLUMNS,
-    dedup,
+    distinct_rows,
     distinct_unit_facts,
     join_pairs,
     keep_top_values,
@@ -76,7 +76,7 @@ def report_counts(persons: DataFrame, units: DataFrame, damages: DataFrame, work
         return spark.read.parquet(f"{work}/{name}")
 
     facts = stored(distinct_unit_facts(units), "units")
-    pairs = stored(join_pairs(dedup(persons).select(*PERSON_PAIR_COLUMNS), facts), "pairs")
+    pairs = stored(join_pairs(distinct_rows(persons, PERSON_PAIR_COLUMNS), facts), "pairs")
     severe = analyses.severe_damage_count(units, damages, pairs=pair_damages(facts, damages))
     tallies = [
         _tally("killed males", persons.where("prsn_gndr_id = 'MALE' AND prsn_injry_sev_id = 'KILLED'")),

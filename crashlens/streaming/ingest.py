@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens.operators.relations import (
     PERSON_PAIR_COLUMNS,
     UNIT_PAIR_COLUMNS,
-    dedup,
+    distinct_rows,
 )
 from crashlens.plans.quality import (
     accepted_damages,
@@ -71,7 +71,7 @@ def stage_distinct_units(units: DataFrame, path: str, table_name: str,
     spark = units.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (dedup(units).select("crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS)
+    (distinct_rows(units, ("crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS))
      .repartition(buckets, "crash_id", "unit_nbr")  # one file for each bucket
      .write.mode("errorifexists")
      .bucketBy(buckets, "crash_id", "unit_nbr")

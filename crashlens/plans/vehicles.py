@@ -8,7 +8,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from crashlens.operators.graphs import connected_components
-from crashlens.operators.relations import dedup
+from crashlens.operators.relations import row_key
 from crashlens.session import fresh_dir
 
 
@@ -78,6 +78,11 @@ def fit_matches(patterns: np.ndarray, pairs: np.ndarray, starts: int = 12) -> np
     return member[:, int(chance[1].sum() > chance[0].sum())]
 
 
+def distinct_records(units: DataFrame, columns) -> DataFrame:
+    """The distinct whole rows, as ``columns`` and a fingerprint of the others, which gives equal records an order."""
+    return units.select(*row_key(units, columns)).dropDuplicates()
+
+
 def same_vehicle_pairs(units: DataFrame, least: float = 0.5) -> DataFrame:
     """Pairs of unit rows of one crash that probably describe the same vehicle.
 
@@ -91,11 +96,13 @@ def same_vehicle_pairs(units: DataFrame, least: float = 0.5) -> DataFrame:
     where the model is fitted. The probabilities travel back as a small table.
     """
     spark = units.sparkSession
-    others = [column for column in units.columns if column.lower() not in ("crash_id", "unit_nbr", "vin")]
+    named = ("crash_id", "unit_nbr", "vin")
+    rows = distinct_records(units, (*named, *COMPARED))
+    others = [column for column in rows.columns if column not in named]
     place = F.row_number().over(W.partitionBy("crash_id").orderBy("unit_nbr", F.asc_nulls_last("vin"), *others))
     said = [F.when(~F.col(c).cast("string").isin("NA", "UNKNOWN"), F.col(c)).alias(c) for c in COMPARED]
     path = fresh_dir(spark, "unit-records")
-    dedup(units).select("crash_id", "unit_nbr", "vin", *said, place.alias("place")).write.parquet(path)
+    rows.select(*named, *said, place.alias("place")).write.parquet(path)
     a, b = spark.read.parquet(path).alias("a"), spark.read.parquet(path).alias("b")
     pattern = F.array(*(F.coalesce(F.when(F.col(f"a.{c}") == F.col(f"b.{c}"), _AGREES).when(
         F.col(f"a.{c}") != F.col(f"b.{c}"), _DIFFERS), F.lit(_SILENT)) for c in COMPARED))

@@ -4,6 +4,7 @@ import pytest
 
 from crashlens.operators.profiling import row_profile
 from crashlens.operators.relations import distinct_rows
+from crashlens.plans.vehicles import distinct_records
 
 SCHEMA = "id long, a string, b string, n int, x double"
 ROWS = [(1, "p", None, 1, 0.0), (1, None, "p", 1, 0.0), (1, "p", None, 1, -0.0), (1, "p", "", 1, 0.0),
@@ -22,6 +23,7 @@ def test_rows_that_differ_anywhere_stay_apart(spark):
 
 @pytest.mark.parametrize("narrowed", [
     lambda table: distinct_rows(table, ["id"]),
+    lambda table: distinct_records(table, ["id"]),
     lambda table: row_profile(table, "t"),
 ])
 def test_other_columns_are_not_shuffled(spark, narrowed):

@@ -60,6 +60,45 @@ def distinct_rows(df: DataFrame, columns) -> DataFrame:
     return df.select(*row_key(df, columns)).dropDuplicates().select(*columns)
 
 
+# Bits in the map of hashes: 4 MB, or half a million words of 64, whatever the input.
+MAP_BITS = 1 << 25
+
+
+def split_by_hash(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose hash may be among ``hashes``, and those whose hash is surely not.
+
+    ``hashes`` has one column of BIGINT hashes. They are marked in a bit map of
+    fixed size that every task gets, so the split shuffles no rows. Two hashes
+    may share a bit: what is done with the first part must not rely on a match.
+    """
+    def word(value: Column) -> Column:
+        return F.shiftright(F.pmod(value, F.lit(MAP_BITS)), 6).alias("_word")
+
+    def bit(value: Column) -> Column:
+        return F.pmod(value, F.lit(64)).cast("int")
+
+    value = F.col(f"`{hashes.columns[0]}`")
+    marks = hashes.select(word(value), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit(value)).alias("_bit")) \
+        .groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    looked_up = rows.withColumns({"_hash": row_hash, "_word": word(row_hash)}).join(F.broadcast(marks), "_word", "left")
+    marked = F.coalesce(F.getbit("_bits", bit(F.col("_hash"))) == 1, F.lit(False))
+    return tuple(looked_up.where(part).drop("_hash", "_word", "_bits") for part in (marked, ~marked))
+
+
+def drop_repeats(df: DataFrame) -> DataFrame:
+    """``dedup`` for a stored table of wide rows: only rows that may have a repeat are shuffled whole.
+
+    A hash of each row's plain texts and integers tells which these are. The
+    table is read three times.
+    """
+    plain = [F.col(f"`{field.name}`") for field in df.schema.fields
+             if field.dataType == T.StringType() or isinstance(field.dataType, T.IntegralType)]
+    row_hash = F.xxhash64(F.lit(0), *plain)
+    repeated = df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    again, once = split_by_hash(df, row_hash, repeated.select("_hash"))
+    return once.union(dedup(again))
+
+
 # ------------------------------------------------------------ person-unit
 def join_pairs(distinct_persons: DataFrame, distinct_units: DataFrame,
                person_cols=PERSON_PAIR_COLUMNS,

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from crashlens.functions.columns import crash_key, crash_key_reason
 from crashlens.operators.profiling import column_profile, key_conflicts, row_profile
+from crashlens.operators.relations import drop_repeats
 from crashlens.plans.analyses import CRASH_KEY_SQL
 from crashlens.sources.schemas import DAMAGES_SCHEMA, PERSONS_SCHEMA, UNITS_SCHEMA
 
@@ -178,7 +179,7 @@ def write_distinct(df: DataFrame, path: str) -> str:
 
     Columns and types stay as in the feed. Returns the path.
     """
-    df.dropDuplicates().write.mode("errorifexists").parquet(path)
+    drop_repeats(df).write.mode("errorifexists").parquet(path)
     return path
 
 

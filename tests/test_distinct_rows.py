@@ -1,9 +1,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.operators.profiling import row_profile
-from crashlens.operators.relations import distinct_rows
+from crashlens.operators.relations import distinct_rows, drop_repeats, split_by_hash
 from crashlens.plans.vehicles import distinct_records
 
 SCHEMA = "id long, a string, b string, n int, x double"
@@ -30,3 +31,18 @@ def test_other_columns_are_not_shuffled(spark, narrowed):
     plan = narrowed(spark.createDataFrame(ROWS, SCHEMA))._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
     assert keys and not any(re.search(r"\b[abn]#", key) for key in keys)
+
+
+def test_only_rows_with_a_repeat_are_shuffled_whole(spark, tmp_path):
+    # Rows 0 to 999 come once, row 1000 three times, row 1001 twice with zeros of either sign.
+    table = spark.range(1000).selectExpr("id", "cast(id as string) a", "cast(null as string) b", "0 n", "0.0D x")
+    more = [(1000, None, "q", 1, None)] * 3 + [(1001, "p", None, 1, 0.0), (1001, "p", None, 1, -0.0)]
+    table.union(spark.createDataFrame(more, SCHEMA)).write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    found = drop_repeats(table)
+    assert found.schema == table.schema
+    assert sorted(row.id for row in found.collect()) == list(range(1002))
+    row_hash = F.xxhash64("id")
+    maybe, surely_not = split_by_hash(table, row_hash, spark.range(990, 995).select(F.xxhash64("id")))
+    assert {row.id for row in maybe.collect()} >= set(range(990, 995))
+    assert surely_not.count() > 990 and maybe.count() + surely_not.count() == 1005

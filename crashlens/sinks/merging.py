@@ -9,17 +9,25 @@ whoever still reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crashlens.operators.relations import split_by_hash
 
 
 def replace_crashes(stored: DataFrame, delivery: DataFrame, key: str = "crash_id") -> DataFrame:
     """``stored`` with every crash of ``delivery`` replaced whole, or added.
 
     A delivered crash has exactly the delivery's rows, repeats included; all
-    others keep theirs. Rows without a crash number count as one crash.
+    others keep theirs. Rows without a crash number count as one crash. Stored
+    rows that surely belong to no delivered crash are not shuffled.
     """
     delivered = delivery.select(delivery[key].alias("_delivered")).distinct()
-    kept = stored.join(delivered, stored[key].eqNullSafe(delivered["_delivered"]), "left_anti")
-    return kept.unionByName(delivery.select(stored.columns))
+    # Equal keys hash alike only if their types agree.
+    common = stored.select(key).union(delivery.select(key)).schema[0].dataType
+    maybe, kept = split_by_hash(stored, F.xxhash64(F.col(key).cast(common)),
+                                delivered.select(F.xxhash64(F.col("_delivered").cast(common)).alias("_key_hash")))
+    replaced = maybe.join(delivered, maybe[key].eqNullSafe(delivered["_delivered"]), "left_anti")
+    return kept.union(replaced).unionByName(delivery.select(stored.columns))
 
 
 def merge_crashes(spark: SparkSession, table: str, delivery: DataFrame, path: str, key: str = "crash_id") -> DataFrame:

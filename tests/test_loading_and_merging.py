@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.sinks.merging import merge_crashes
+from crashlens.sinks.merging import merge_crashes, replace_crashes
 from crashlens.sources.checked_load import load_checked
 
 SCHEMA = T.StructType([T.StructField("ID", T.LongType()), T.StructField("AGE", T.IntegerType()),
@@ -40,3 +40,20 @@ def test_merged_crashes_are_replaced_whole(spark, tmp_path):
         assert sorted(map(tuple, spark.table("merged_units_test").collect()), key=str) == want
     finally:
         spark.sql("DROP TABLE merged_units_test")
+
+
+def test_rows_of_other_crashes_stay_where_they_are(spark):
+    stored = spark.range(0, 4000, 1, 4).selectExpr("id AS crash_id", "'RED' AS colour")
+    delivery = spark.createDataFrame([(7, "TAN"), (4001, "WHI")], "crash_id int, colour string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = replace_crashes(stored, delivery).select("*", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((row.crash_id, row.colour) for row in merged) == sorted(
+        [(n, "RED") for n in range(4000) if n != 7] + [(7, "TAN"), (4001, "WHI")])
+    by_part = {}
+    for row in merged:
+        by_part.setdefault(row.part, []).append(row.crash_id)
+    assert sum(len(ids) for ids in by_part.values() if len(ids) > 900 and max(ids) - min(ids) < 1000) > 3900

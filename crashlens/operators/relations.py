@@ -159,7 +159,8 @@ def pair_damages(distinct_units: DataFrame, damages: DataFrame) -> DataFrame:
          .select(crash_key("crash_id").alias("_key"), "damaged_property")
          .filter(F.col("_key").isNotNull()))
     u = distinct_units
-    return (u.join(d, u["crash_id"] == d["_key"], "inner")
+    # As in join_pairs, a merge join keeps either side out of the driver.
+    return (u.join(d.hint("merge"), u["crash_id"] == d["_key"], "inner")
              .select("crash_id", "unit_nbr", "fin_resp_type_id",
                      "damaged_property", "rating1", "rating2"))
 

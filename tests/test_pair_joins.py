@@ -2,6 +2,7 @@
 
 import pytest
 
+from crashlens.operators.relations import unit_damages
 from crashlens.plans import analyses, approx
 from crashlens.sources.schemas import PERSONS_SCHEMA, UNITS_SCHEMA
 
@@ -28,3 +29,10 @@ def feeds(spark, tmp_path_factory):
 def test_pairs_are_merged_not_broadcast(feeds, analysis):
     plan = analysis(*feeds)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan
+
+
+def test_damages_are_merged_not_broadcast(spark, feeds, tmp_path):
+    spark.createDataFrame([("1", "FENCE")], "crash_id string, damaged_property string").write.parquet(f"{tmp_path}/damages")
+    pairs = unit_damages(feeds[1], spark.read.parquet(f"{tmp_path}/damages"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and pairs.count() == 1

@@ -55,8 +55,15 @@ def row_key(df: DataFrame, columns=()) -> list[Column]:
     return [*key, F.unhex(F.sha2(F.concat(*told), 256)).alias("_others")] if told else key
 
 
-def distinct_rows(df: DataFrame, columns) -> DataFrame:
-    """The distinct whole rows of ``df``, narrowed to ``columns``; only these and a fingerprint are shuffled."""
+def distinct_rows(df: DataFrame, columns, stored: bool = False) -> DataFrame:
+    """The distinct whole rows of ``df``, narrowed to ``columns``; only these and a fingerprint are shuffled.
+
+    Of a ``stored`` table, which is cheap to read three times, only rows that
+    may have a repeat are shuffled.
+    """
+    if stored:
+        again, once = split_repeats(df)
+        return once.select(*columns).union(distinct_rows(again, columns))
     return df.select(*row_key(df, columns)).dropDuplicates().select(*columns)
 
 
@@ -85,17 +92,25 @@ def split_by_hash(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> tuple
     return tuple(looked_up.where(part).drop("_hash", "_word", "_bits") for part in (marked, ~marked))
 
 
-def drop_repeats(df: DataFrame) -> DataFrame:
-    """``dedup`` for a stored table of wide rows: only rows that may have a repeat are shuffled whole.
+def split_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of a stored table that may have a repeat, and those that surely have none.
 
-    A hash of each row's plain texts and integers tells which these are. The
-    table is read three times.
+    A hash of each row's plain texts and integers tells which these are; only
+    hashes are shuffled.
     """
     plain = [F.col(f"`{field.name}`") for field in df.schema.fields
              if field.dataType == T.StringType() or isinstance(field.dataType, T.IntegralType)]
     row_hash = F.xxhash64(F.lit(0), *plain)
     repeated = df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-    again, once = split_by_hash(df, row_hash, repeated.select("_hash"))
+    return split_by_hash(df, row_hash, repeated.select("_hash"))
+
+
+def drop_repeats(df: DataFrame) -> DataFrame:
+    """``dedup`` for a stored table of wide rows: only rows that may have a repeat are shuffled whole.
+
+    The table is read three times.
+    """
+    again, once = split_repeats(df)
     return once.union(dedup(again))
 
 
@@ -142,14 +157,15 @@ def _ratings() -> list[Column]:
             damage_rating("veh_dmag_scl_2_id").alias("rating2")]
 
 
-def distinct_unit_facts(units: DataFrame) -> DataFrame:
+def distinct_unit_facts(units: DataFrame, stored: bool = False) -> DataFrame:
     """Distinct unit rows narrowed to what both pairings need.
 
     Deduplication happens on the whole row first; the narrow result can be
-    staged once and feed both ``join_pairs`` and ``pair_damages``.
+    staged once and feed both ``join_pairs`` and ``pair_damages``. ``stored``
+    is that of ``distinct_rows``.
     """
     columns = ("crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS, "fin_resp_type_id")
-    return distinct_rows(units, columns + SCALE_COLUMNS).select(*columns, *_ratings())
+    return distinct_rows(units, columns + SCALE_COLUMNS, stored).select(*columns, *_ratings())
 
 
 def pair_damages(distinct_units: DataFrame, damages: DataFrame) -> DataFrame:
@@ -188,3 +204,17 @@ def keep_top_values(df: DataFrame, column: str, top: DataFrame) -> DataFrame:
     values = top.select(F.col(column).alias("_value")).filter(
         F.col("_value").isNotNull())
     return df.join(values, df[column] == values["_value"], "left_semi")
+
+
+def rows_with_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """Rows of a stored table whose ``key`` is in ``keys``: a semi join for wide rows.
+
+    ``keys`` has one column. Keys are shuffled, and of the rows only those
+    whose key may be taken for another one by its hash. The table is read
+    three times. NULL matches nothing.
+    """
+    name = keys.columns[0]
+    maybe, _ = split_by_hash(rows, F.xxhash64(key), keys.select(F.xxhash64(name)))
+    mistaken = maybe.select(key.alias(name)).distinct().join(keys, name, "left_anti")
+    unsure, sure = split_by_hash(maybe, F.xxhash64(key), mistaken.select(F.xxhash64(name)))
+    return sure.union(unsure.join(keys, key == keys[name], "left_semi"))

@@ -39,6 +39,7 @@ from crashlens.operators.relations import (
     join_pairs,
     keep_top_values,
     pair_damages,
+    rows_with_keys,
 )
 from crashlens.plans import analyses
 from crashlens.plans.report_job import check_feeds, publish_reports, stage_report
@@ -66,8 +67,9 @@ def _tally(name: str, rows: DataFrame, labels: tuple[str, ...] = (), value: Colu
 def report_counts(persons: DataFrame, units: DataFrame, damages: DataFrame, work: str) -> DataFrame:
     """What these crashes add to the counts behind the reports.
 
-    ``work`` is a new folder for the distinct units and the person-unit pairs,
-    which several counts read.
+    The feeds are stored tables, since they are read several times. ``work``
+    is a new folder for the distinct units and the person-unit pairs, which
+    several counts read.
     """
     spark = persons.sparkSession
 
@@ -75,8 +77,8 @@ def report_counts(persons: DataFrame, units: DataFrame, damages: DataFrame, work
         table.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    facts = stored(distinct_unit_facts(units), "units")
-    pairs = stored(join_pairs(distinct_rows(persons, PERSON_PAIR_COLUMNS), facts), "pairs")
+    facts = stored(distinct_unit_facts(units, stored=True), "units")
+    pairs = stored(join_pairs(distinct_rows(persons, PERSON_PAIR_COLUMNS, stored=True), facts), "pairs")
     severe = analyses.severe_damage_count(units, damages, pairs=pair_damages(facts, damages))
     tallies = [
         _tally("killed males", persons.where("prsn_gndr_id = 'MALE' AND prsn_injry_sev_id = 'KILLED'")),
@@ -151,14 +153,13 @@ def stored_feeds(spark: SparkSession, store: str, crashes: DataFrame | None = No
     latest = _latest(spark, store, batches)
     if crashes is not None:
         least, most = crashes.agg(F.min("number"), F.max("number")).first()
-        latest = crashes.join(latest, "number", "left")
     found = []
     for feed in FEEDS:
         rows = _part(spark, store, feed, batches)
         columns = [column for column in rows.columns if column != "batch"]
         if crashes is not None:  # lets the scan skip parts of the files that lie outside
-            rows = rows.where(_crash(feed).between(F.lit(least), F.lit(most)))
-        rows = rows.join(latest, _crash(feed) == F.col("number"), "left" if crashes is None else "inner")
+            rows = rows_with_keys(rows.where(_crash(feed).between(F.lit(least), F.lit(most))), _crash(feed), crashes)
+        rows = rows.join(latest, _crash(feed) == F.col("number"), "left")
         found.append(rows.where(F.col("batch") == F.coalesce("latest", F.lit(batches[0]))).select(*columns))
     return tuple(found)
 
@@ -172,7 +173,8 @@ def add_crashes(spark: SparkSession, store: str, persons: DataFrame, units: Data
     delivery's rows afterwards, in all three feeds, and none where the delivery
     has none. Rows without a crash number stay as first loaded; in later
     deliveries they are left out. Adding the same delivery again changes
-    nothing. Two deliveries must not be added at the same time.
+    nothing. Two deliveries must not be added at the same time. The feeds of a
+    delivery are read three times, so they should be stored tables or files.
     """
     check_feeds(persons, units, damages)
     store, feeds = store.rstrip("/"), dict(zip(FEEDS, (persons, units, damages), strict=True))
@@ -185,14 +187,16 @@ def add_crashes(spark: SparkSession, store: str, persons: DataFrame, units: Data
         crashes.select(F.col("crash_id").cast("long").alias("number")).where("number IS NOT NULL").distinct() \
             .write.parquet(folder)
         delivered = spark.read.parquet(folder)
-        feeds = {feed: rows.join(delivered, _crash(feed) == F.col("number"), "left_semi") for feed, rows in feeds.items()}
+        feeds = {feed: rows_with_keys(rows, _crash(feed), delivered) for feed, rows in feeds.items()}
     for feed, rows in feeds.items():
         rows.write.parquet(f"{store}/{feed}/batch={batch}")
     work = fresh_dir(spark, "report-counts")
     try:
         counts = report_counts(*(spark.read.parquet(f"{store}/{feed}/batch={batch}") for feed in FEEDS), f"{work}/new")
         if batches:
-            before = report_counts(*stored_feeds(spark, store, delivered), f"{work}/old")
+            for feed, rows in zip(FEEDS, stored_feeds(spark, store, delivered), strict=True):
+                rows.write.parquet(f"{work}/replaced/{feed}")
+            before = report_counts(*(spark.read.parquet(f"{work}/replaced/{feed}") for feed in FEEDS), f"{work}/old")
             counts = counts.unionByName(before.withColumns({n: -F.col(n) for n in ("rows", "total", "filled")}))
         summed_counts(counts).coalesce(1).write.parquet(f"{store}/counts/batch={batch}")
     finally:

@@ -3,8 +3,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators import relations
 from crashlens.operators.profiling import row_profile
-from crashlens.operators.relations import distinct_rows, drop_repeats, split_by_hash
+from crashlens.operators.relations import distinct_rows, drop_repeats, rows_with_keys, split_by_hash
 from crashlens.plans.vehicles import distinct_records
 
 SCHEMA = "id long, a string, b string, n int, x double"
@@ -18,6 +19,7 @@ def test_rows_that_differ_anywhere_stay_apart(spark):
     expected = sorted(row.id for row in table.dropDuplicates().collect())
     assert expected == [1] * 6 + [2]
     assert sorted(row.id for row in distinct_rows(table, ["id"]).collect()) == expected
+    assert sorted(row.id for row in distinct_rows(table, ["id"], stored=True).collect()) == expected
     assert row_profile(table, "t").first().asDict() == {
         "table_name": "t", "row_count": 9, "distinct_rows": 7, "repeat_rows": 2}
 
@@ -46,3 +48,15 @@ def test_only_rows_with_a_repeat_are_shuffled_whole(spark, tmp_path):
     maybe, surely_not = split_by_hash(table, row_hash, spark.range(990, 995).select(F.xxhash64("id")))
     assert {row.id for row in maybe.collect()} >= set(range(990, 995))
     assert surely_not.count() > 990 and maybe.count() + surely_not.count() == 1005
+
+
+@pytest.mark.parametrize("bits", [relations.MAP_BITS, 64])  # in 64 bits, most keys are taken for others
+def test_rows_are_kept_by_key_whatever_the_hash(spark, monkeypatch, bits):
+    monkeypatch.setattr(relations, "MAP_BITS", bits)
+    rows = spark.createDataFrame([(n % 200, f"row {n}") for n in range(600)] + [(None, "no key"), (7, "row 7")], "id long, a string")
+    keys = spark.createDataFrame([(n,) for n in range(0, 400, 7)], "number long")
+    expected = rows.join(keys, rows["id"] == keys["number"], "left_semi")
+    found = rows_with_keys(rows, F.col("id"), keys)
+    assert found.schema == rows.schema
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert rows_with_keys(rows, F.col("id"), keys.limit(0)).count() == 0

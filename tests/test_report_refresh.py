@@ -84,3 +84,18 @@ def test_a_stopped_delivery_or_refresh_changes_nothing(spark, tmp_path, monkeypa
     assert lines(spark, root) == before
     add_crashes(spark, store, *feeds)
     assert [found.count() for found in stored_feeds(spark, store)] == [feed.count() for feed in feeds]
+
+
+def test_stored_rows_of_delivered_crashes_are_not_shuffled(spark, tmp_path):
+    store, broadcast = str(tmp_path / "store"), "spark.sql.autoBroadcastJoinThreshold"
+    feeds = frames(spark, made_up_feeds(range(100, 140), 5))
+    add_crashes(spark, store, *feeds)
+    delivered, before = spark.createDataFrame([(n,) for n in range(95, 120)], "number long"), spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        for feed, rows in zip(feeds, stored_feeds(spark, store, delivered), strict=True):
+            assert len(rows.collect()) == feed.where("cast(trim(crash_id) as long) < 120").count() > 0
+            plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+            assert "isFinalPlan=true" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set(broadcast, before)

Row profile: fingerprint only rows that may have a repeat

Symptom: feed_row_profile used 811 CPU seconds a GB to count repeated rows.
Evidence: Nearly all of it went into the SHA-256 fingerprint of every row; a plain 64-bit hash of the units rows took 12 CPU seconds where grouping by fingerprint took 85.
Fix: A short hash is taken of every row, and only rows that share theirs are compared by fingerprint. The feeds are read twice for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1292 -> 754 s, shuffle 1.59 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.48 GB, longest task 55 -> 28 s, peak JVM execution memory of a task 235 -> 202 MB; at 6 GB of input CPU 7139 -> 3413 s, shuffle 9.52 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 8.88 GB, longest task 157 -> 50 s, peak JVM execution memory of a task 705 -> 606 MB; with hot keys, at 1 GB of input CPU 1344 -> 656 s, shuffle 1.59 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.48 GB, longest task 66 -> 16 s, peak JVM execution memory of a task 235 -> 202 MB.

@@ -1,6 +1,6 @@
 """Table profiles: NULL and placeholder counts, repeats, key conflicts.
 
-Each profile scans its table once. Column profiles compute every count in a
+Column profiles scan their table once. They compute every count in a
 single global aggregate (one row per table) and unpivot it afterwards, so
 the work stays a map-side partial aggregate plus a tiny merge.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.operators.relations import row_key
+from crashlens.operators.relations import row_key, split_repeats
 
 # The placeholder label counted by column profiles.
 PLACEHOLDER = "NA"
@@ -44,13 +44,20 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def row_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """One row: row_count, distinct_rows (NULLs equal) and repeat_rows."""
-    per_row = df.groupBy(*row_key(df)).agg(F.count(F.lit(1)).alias("_copies"))
-    return per_row.agg(
+    """One row: row_count, distinct_rows (NULLs equal) and repeat_rows.
+
+    A short hash is taken of every row; only rows that share theirs are
+    compared in full, so the repeats are counted and not the distinct rows.
+    """
+    again, _ = split_repeats(df)
+    per_row = again.groupBy(*row_key(again)).agg(F.count(F.lit(1)).alias("_copies"))
+    repeats = per_row.select(F.lit(0).alias("_row"), (F.col("_copies") - 1).alias("_repeats"))
+    counted = df.select(F.lit(1).alias("_row"), F.lit(0).cast("bigint").alias("_repeats")).union(repeats)
+    return counted.agg(
         F.lit(table_name).alias("table_name"),
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows")).withColumn(
-        "repeat_rows", F.col("row_count") - F.col("distinct_rows"))
+        F.coalesce(F.sum("_row"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.col("_row") - F.col("_repeats")), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum("_repeats"), F.lit(0)).cast("bigint").alias("repeat_rows"))
 
 
 def key_conflicts(df: DataFrame, keys, rows_name: str) -> DataFrame:

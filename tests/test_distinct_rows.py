@@ -60,3 +60,12 @@ def test_rows_are_kept_by_key_whatever_the_hash(spark, monkeypatch, bits):
     assert found.schema == rows.schema
     assert sorted(found.collect()) == sorted(expected.collect())
     assert rows_with_keys(rows, F.col("id"), keys.limit(0)).count() == 0
+
+
+def test_rows_without_a_repeat_are_profiled_by_a_short_hash(spark):
+    table = spark.createDataFrame([(n, f"row {n}", None, n, 0.5) for n in range(50)], SCHEMA)
+    for rows, expected in ((table, ("t", 50, 50, 0)), (table.limit(0), ("t", 0, 0, 0))):
+        profile = row_profile(rows, "t")
+        assert tuple(profile.collect()[0]) == expected
+        plan = profile._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "isFinalPlan=true" in plan and "sha2" not in plan

@@ -6,7 +6,8 @@ their own table under ``batch_id=<n>`` with overwrite, so a replayed batch
 replaces its own output and every input row lands in exactly one table.
 
 Persons to units: streamed person rows are deduplicated in the state store
-(a row seen in an earlier batch adds nothing) and joined to the distinct
+(a row seen in an earlier batch adds nothing), which keeps of each row the
+columns of a pair and a fingerprint of the others. They are joined to the distinct
 units, staged once before the stream starts as a table bucketed on the
 join key. No batch repeats the units deduplication, and each batch
 shuffles only its own person rows to meet the buckets; the units side is
@@ -67,11 +68,11 @@ def stage_distinct_units(units: DataFrame, path: str, table_name: str,
     """Write the distinct units rows, narrowed to the pair columns, as an
     external table ``table_name`` at ``path`` bucketed on
     (crash_id, unit_nbr). ``buckets`` defaults to the session's shuffle
-    partition count."""
+    partition count. ``units`` is a stored table, which is read three times."""
     spark = units.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (distinct_rows(units, ("crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS))
+    (distinct_rows(units, ("crash_id", "unit_nbr", *UNIT_PAIR_COLUMNS), stored=True)
      .repartition(buckets, "crash_id", "unit_nbr")  # one file for each bucket
      .write.mode("errorifexists")
      .bucketBy(buckets, "crash_id", "unit_nbr")
@@ -84,9 +85,12 @@ def stage_distinct_units(units: DataFrame, path: str, table_name: str,
 def person_units_stream(persons: DataFrame, staged_units: DataFrame,
                         output_path: str, checkpoint: str,
                         until_caught_up: bool = True) -> StreamingQuery:
-    """Start pairing streamed persons with staged distinct units."""
-    pairs = (persons.dropDuplicates()
-             .select(*PERSON_PAIR_COLUMNS)
+    """Start pairing streamed persons with staged distinct units.
+
+    A checkpoint that holds whole person rows as state, as earlier versions
+    wrote them, cannot be continued: start with a new one and a new output.
+    """
+    pairs = (distinct_rows(persons, PERSON_PAIR_COLUMNS)
              .join(staged_units, ["crash_id", "unit_nbr"], "inner")
              .select(*PERSON_PAIR_COLUMNS, *UNIT_PAIR_COLUMNS))
     writer = (pairs.writeStream.format("parquet").outputMode("append")
